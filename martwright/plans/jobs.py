@@ -22,6 +22,7 @@ from martwright.session import scratch_path
 from martwright.sources import feeds
 from martwright.sources.tables import conform_transactions, landed_transactions, read_table, table_path
 from martwright.sources.warehouse import Warehouse
+from martwright.streaming import jobs as streams
 
 REPORT_DAY = "2024-03-15"
 WINDOW_END = "2024-07-01"
@@ -380,3 +381,40 @@ def ingest_all_feeds(spark: SparkSession, base: str) -> DataFrame:
 def nightly_run(spark: SparkSession, base: str) -> DataFrame:
     wh = _warehouse(spark, "nightly")
     return pipeline.nightly_run(wh, _raw(spark, base))
+
+
+# --- streams over the landed tables ------------------------------------------------------------
+
+
+def _stream_setup(spark: SparkSession, name: str) -> tuple[Warehouse, str]:
+    wh = _warehouse(spark, name)
+    return wh, f"{wh.root}/_stream_checkpoint"
+
+
+def _transaction_stream(spark: SparkSession, base: str) -> DataFrame:
+    return streams.read_landing(spark, base, schemas.RAW_TRANSACTIONS, "raw_transactions.parquet")
+
+
+def streaming_fact_upsert(spark: SparkSession, base: str) -> DataFrame:
+    wh, checkpoint = _stream_setup(spark, "stream-fact")
+    streams.run_available(streams.start_fact_upsert(_transaction_stream(spark, base), wh, checkpoint))
+    return star.natural_fact(pipeline.read_mart(wh))
+
+
+def streaming_quality_monitor(spark: SparkSession, base: str) -> DataFrame:
+    wh, checkpoint = _stream_setup(spark, "stream-quality")
+    streams.run_available(streams.start_quality_monitor(_transaction_stream(spark, base), wh, checkpoint))
+    return streams.quality_monitor_results(wh)
+
+
+def streaming_ingestion_monitor(spark: SparkSession, base: str) -> DataFrame:
+    wh, checkpoint = _stream_setup(spark, "stream-ingestion")
+    log_stream = streams.read_landing(spark, base, schemas.INGESTION_LOG, "ingestion_log.parquet")
+    streams.run_available(streams.start_ingestion_monitor(log_stream, wh, checkpoint))
+    return streams.ingestion_monitor_results(wh)
+
+
+def late_tolerant_daily_revenue_stream(spark: SparkSession, base: str) -> DataFrame:
+    wh, checkpoint = _stream_setup(spark, "stream-revenue")
+    streams.run_available(streams.start_late_tolerant_revenue(_transaction_stream(spark, base), wh, checkpoint))
+    return streams.daily_revenue(wh)

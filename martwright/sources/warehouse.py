@@ -72,6 +72,16 @@ class Warehouse:
             return self.spark.createDataFrame([], schema)
         return conform_to_schema(df, schema)
 
+    def read_prefix(self, prefix: str, schema: StructType) -> DataFrame:
+        """Union of the current versions of every table named ``prefix/...``.
+
+        Used for outputs committed one micro-batch at a time.
+        """
+        locations = [loc for name, loc in sorted(self.current_locations().items()) if name.startswith(prefix + "/")]
+        if not locations:
+            return self.spark.createDataFrame([], schema)
+        return conform_to_schema(self.spark.read.parquet(*locations), schema)
+
     def read_log(self, name: str, schema: StructType) -> DataFrame:
         """All rows of an append-only log (empty if none)."""
         df = self._read_parquet(self.path(name))
