@@ -5,14 +5,15 @@ of the same name.  It reads the landed tables as views named after them and
 computes the result with plain SQL, without any of the Spark code paths, so
 tests can compare the two.  ``{loaded_fact}`` in a statement stands for the
 common table expressions of ``sql/loaded_fact.sql``: the fact after loading
-every landing batch in order.
+every landing batch in order; ``{quote_entries}`` and ``{indicator_records}``
+likewise stand for the parsed feed payloads.
 """
 
 from __future__ import annotations
 
 from importlib import resources
 
-_SHARED = {"loaded_fact"}
+_SHARED = {"loaded_fact", "quote_entries", "indicator_records"}
 
 
 def _read(name: str) -> str:
