@@ -23,6 +23,8 @@ import uuid
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
+
+from martwright.schemas import BIGINT, DATE, DOUBLE, STRING, TIMESTAMP_NTZ, struct
 from pyspark.sql.window import Window
 
 from martwright import schemas
@@ -53,10 +55,8 @@ QUARANTINE = "quarantined_transactions"
 LOAD_REPORT = "load_report"
 LOADED_BATCHES = "_loaded_batches"
 
-LOADED_SCHEMA = StructType.fromDDL("batch_at TIMESTAMP_NTZ")
-REPORT_SCHEMA = StructType.fromDDL(
-    "run_id STRING, batch_at TIMESTAMP_NTZ, rows_landed BIGINT, valid_rows BIGINT, new_ids BIGINT, fact_rows BIGINT"
-)
+LOADED_SCHEMA = struct(("batch_at", TIMESTAMP_NTZ))
+REPORT_SCHEMA = struct(("run_id", STRING), ("batch_at", TIMESTAMP_NTZ), ("rows_landed", BIGINT), ("valid_rows", BIGINT), ("new_ids", BIGINT), ("fact_rows", BIGINT))
 MART_SCHEMAS = {
     "fact_transactions": schemas.FACT_TRANSACTIONS,
     "dim_region": schemas.DIM_REGION,

@@ -25,12 +25,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from martwright.schemas import BIGINT, DATE, DOUBLE, STRING, TIMESTAMP_NTZ, struct
+
 from martwright.sources.tables import conform_to_schema
 
 COMMITS = "_commits"
-COMMIT_SCHEMA = StructType.fromDDL(
-    "commit_id STRING, seq BIGINT, table_name STRING, location STRING, committed_at TIMESTAMP_NTZ, note STRING"
-)
+COMMIT_SCHEMA = struct(("commit_id", STRING), ("seq", BIGINT), ("table_name", STRING), ("location", STRING), ("committed_at", TIMESTAMP_NTZ), ("note", STRING))
 
 
 class Warehouse:
