@@ -203,7 +203,13 @@ def dashboard_kpis(spark: SparkSession, base: str) -> DataFrame:
 
 
 def load_star_schema(spark: SparkSession, base: str) -> DataFrame:
-    return star.natural_fact(_mart(spark, base))
+    """The fact after loading every batch, with natural keys.
+
+    The mart's fact joined back to its dimensions equals this one-pass form
+    (the tests check it), so the query skips the surrogate-key round trip.
+    """
+    valid = star.valid_transactions(_raw(spark, base))
+    return star.fact_rows(valid).select(*schemas.FACT_ROWS.fieldNames())
 
 
 def fact_from_one_batch(spark: SparkSession, base: str) -> DataFrame:

@@ -54,6 +54,7 @@ REJECTED_PAYLOADS = "rejected_payloads"
 QUARANTINE = "quarantined_transactions"
 LOAD_REPORT = "load_report"
 LOADED_BATCHES = "_loaded_batches"
+REJECTED_COLUMNS = ["feed", "payload_id", "fetched_at", "reason", "body"]
 
 LOADED_SCHEMA = struct(("batch_at", TIMESTAMP_NTZ))
 REPORT_SCHEMA = struct(("run_id", STRING), ("batch_at", TIMESTAMP_NTZ), ("rows_landed", BIGINT), ("valid_rows", BIGINT), ("new_ids", BIGINT), ("fact_rows", BIGINT))
@@ -121,12 +122,17 @@ def ingest_daily_quotes(wh: Warehouse, payloads: DataFrame) -> DataFrame:
     Rejected payloads change nothing and are quarantined with their bodies.
     Returns the ingestion-log rows appended.
     """
-    table = feeds.latest_quotes_by_symbol(payloads)
-    wh.replace_by_key(QUOTES_TABLE, table, "symbol", schemas.API_FINANCIAL_DATA, note="quotes")
-    wh.append(REJECTED_PAYLOADS, feeds.rejected_payloads(payloads, _no_pages(payloads)))
-    rows = quote_landing_log(payloads)
-    wh.append(INGESTION_LOG, rows, schemas.INGESTION_LOG)
-    return rows
+    # Several outputs read the same payloads; parse the JSON once per run.
+    payloads = feeds.parse_quote_payloads(payloads).persist()
+    try:
+        table = feeds.latest_quotes_by_symbol(payloads)
+        wh.replace_by_key(QUOTES_TABLE, table, "symbol", schemas.API_FINANCIAL_DATA, note="quotes")
+        wh.append(REJECTED_PAYLOADS, feeds.rejected_payloads(payloads, _no_pages(payloads)).select(*REJECTED_COLUMNS))
+        rows = quote_landing_log(payloads)
+        wh.append(INGESTION_LOG, rows, schemas.INGESTION_LOG)
+    finally:
+        payloads.unpersist()
+    return wh.read_log(INGESTION_LOG, schemas.INGESTION_LOG).where(F.col("source") == SOURCE_QUOTES)
 
 
 def _no_pages(like: DataFrame) -> DataFrame:
@@ -152,13 +158,17 @@ def ingest_gdp_indicators(wh: Warehouse, pages: DataFrame) -> DataFrame:
     A set of runs with no rows at all keeps the old table.  Returns the
     ingestion-log rows appended.
     """
-    table = feeds.latest_indicator_table(pages)
-    if not table.isEmpty():
-        wh.replace(INDICATORS_TABLE, table, note="indicators")
-    wh.append(REJECTED_PAYLOADS, feeds.rejected_payloads(_no_quotes(pages), pages))
-    rows = indicator_landing_log(pages)
-    wh.append(INGESTION_LOG, rows, schemas.INGESTION_LOG)
-    return rows
+    pages = feeds.parse_indicator_pages(pages).persist()
+    try:
+        table = feeds.latest_indicator_table(pages)
+        if not table.isEmpty():
+            wh.replace(INDICATORS_TABLE, table, note="indicators")
+        wh.append(REJECTED_PAYLOADS, feeds.rejected_payloads(_no_quotes(pages), pages).select(*REJECTED_COLUMNS))
+        rows = indicator_landing_log(pages)
+        wh.append(INGESTION_LOG, rows, schemas.INGESTION_LOG)
+    finally:
+        pages.unpersist()
+    return wh.read_log(INGESTION_LOG, schemas.INGESTION_LOG).where(F.col("source") == SOURCE_INDICATORS)
 
 
 def _no_quotes(like: DataFrame) -> DataFrame:
