@@ -30,7 +30,7 @@ def duck(folder: str) -> duckdb.DuckDBPyConnection:
 
 
 def _cell(v):
-    if v is None:
+    if v is None or v is pd.NA or v is pd.NaT:
         return None
     if isinstance(v, float) and math.isnan(v):
         return None
