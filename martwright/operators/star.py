@@ -276,11 +276,15 @@ def _new_members(members: DataFrame, current: DataFrame, natural_key: str) -> Da
     return members.join(current.select(natural_key), natural_key, "left_anti")
 
 
-def new_dimensions(current: Mart | None, valid: DataFrame, buckets: int = DEFAULT_BUCKETS) -> Mart:
+def new_dimensions(
+    current: Mart | None, valid: DataFrame, buckets: int = DEFAULT_BUCKETS, only_new: bool = False
+) -> Mart:
     """Dimensions after inserting the members first seen in ``valid``.
 
     Existing members never change; new ones get keys above the current
-    maximum (one scalar read per dimension).  The returned mart has no fact.
+    maximum (one scalar read per dimension).  With ``only_new`` just the new
+    members are returned, for storage that appends them.  The returned mart
+    has no fact.
     """
     regions, products, customers, days = (
         region_members(valid),
@@ -297,17 +301,19 @@ def new_dimensions(current: Mart | None, valid: DataFrame, buckets: int = DEFAUL
             days,
         )
 
+    new_days = days.join(current.dim_date.select("date_key"), "date_key", "left_anti")
+
     def grow(dim: DataFrame, members: DataFrame, natural: str, key: str, shape) -> DataFrame:
         new = _new_members(members, dim, natural)
-        keyed = assign_surrogate_keys(new, natural, key, start=max_key(dim, key), buckets=buckets)
-        return dim.unionByName(shape(keyed))
+        keyed = shape(assign_surrogate_keys(new, natural, key, start=max_key(dim, key), buckets=buckets))
+        return keyed if only_new else dim.unionByName(keyed)
 
     return Mart(
         None,
         grow(current.dim_region, regions, "region_name", "region_key", _region_dim),
         grow(current.dim_product, products, "product_sku", "product_key", _product_dim),
         grow(current.dim_customer, customers, "customer_id", "customer_key", _customer_dim),
-        current.dim_date.unionByName(days.join(current.dim_date.select("date_key"), "date_key", "left_anti")),
+        new_days if only_new else current.dim_date.unionByName(new_days),
     )
 
 

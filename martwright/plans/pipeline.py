@@ -58,6 +58,8 @@ REJECTED_COLUMNS = ["feed", "payload_id", "fetched_at", "reason", "body"]
 
 LOADED_SCHEMA = struct(("batch_at", TIMESTAMP_NTZ))
 REPORT_SCHEMA = struct(("run_id", STRING), ("batch_at", TIMESTAMP_NTZ), ("rows_landed", BIGINT), ("valid_rows", BIGINT), ("new_ids", BIGINT), ("fact_rows", BIGINT))
+FACT = "fact_transactions"
+DIMENSIONS = ("dim_region", "dim_product", "dim_customer", "dim_date")
 MART_SCHEMAS = {
     "fact_transactions": schemas.FACT_TRANSACTIONS,
     "dim_region": schemas.DIM_REGION,
@@ -254,7 +256,11 @@ def quarantine_transactions(wh: Warehouse, landed: DataFrame) -> None:
 
 
 def read_mart(wh: Warehouse) -> Mart:
-    """The current committed mart (empty before the first load)."""
+    """The current committed mart (empty before the first load).
+
+    Dimensions are stored as append-only parts, one per load, since existing
+    members never change; the fact as one part per month of first landing.
+    """
     t = {name: wh.read(name, schema) for name, schema in MART_SCHEMAS.items()}
     return Mart(t["fact_transactions"], t["dim_region"], t["dim_product"], t["dim_customer"], t["dim_date"])
 
@@ -328,22 +334,61 @@ def load_star_schema(wh: Warehouse, landed: DataFrame, run: str | None = None) -
     written = wh.read_log(LOAD_REPORT, REPORT_SCHEMA).where(F.col("run_id") == run).join(batches, "batch_at", "left_semi")
     wh.append(AUDIT_LOG, audit_rows(written), schemas.AUDIT_LOG)
 
-    # Dimensions are written first and the fact is keyed against the written
-    # versions, so no dimension is computed twice.
+    # New dimension members are written first, as a new part of each
+    # dimension, and the fact is keyed against the stored members, so no
+    # dimension is computed twice.
     valid = valid_transactions(pending)
     commit = wh.new_commit_id()
-    dims = new_dimensions(None if first_load else current, valid)
-    locations = {}
-    for name in ("dim_region", "dim_product", "dim_customer", "dim_date"):
-        locations[name] = wh.write_version(name, getattr(dims, name), commit)
-    stored = Mart(None, *[wh.read_version(locations[n], MART_SCHEMAS[n]) for n in ("dim_region", "dim_product", "dim_customer", "dim_date")])
-    fact = new_fact(None if first_load else current.fact, valid, stored)
-    locations["fact_transactions"] = wh.write_version("fact_transactions", fact, commit)
-    locations[LOADED_BATCHES] = wh.write_version(LOADED_BATCHES, loaded_batches(wh).unionByName(batches), commit)
+    new_members = new_dimensions(None if first_load else current, valid, only_new=True)
+    locations: dict[str, str] = {}
+    stored = []
+    for name in DIMENSIONS:
+        part = f"{name}/part={commit}"
+        locations[part] = wh.write_version(part, getattr(new_members, name), commit)
+        added = wh.read_version(locations[part], MART_SCHEMAS[name])
+        stored.append(added if first_load else getattr(current, name).unionByName(added))
+    dims = Mart(None, *stored)
+    locations.update(_write_fact(wh, commit, None if first_load else current.fact, valid, dims))
+    part = f"{LOADED_BATCHES}/part={commit}"
+    locations[part] = wh.write_version(part, batches, commit)
     wh.publish(commit, locations, note=f"load {run}")
     return written.drop("run_id")
 
 
+def _load_month(ts: str) -> Column:
+    return F.date_format(F.col(ts), "yyyy-MM")
+
+
+def _write_fact(wh: Warehouse, commit: str, current_fact: DataFrame | None, valid: DataFrame, dims: Mart) -> dict[str, str]:
+    """Write the fact months a load changes; return their new locations.
+
+    The fact is stored as one part per month of each id's first landing
+    batch, which never changes for an id once loaded in order.  A load reads
+    and rewrites only the months holding ids it updates plus the months of its
+    new ids; other months keep their files.  A month left empty is published
+    with an empty location.
+    """
+    delta = new_fact(None, valid, dims)
+    if current_fact is None:
+        merged, touched = delta, []
+    else:
+        ids = delta.select("transaction_id")
+        months = current_fact.join(ids, "transaction_id", "left_semi").select(_load_month("first_batch_at").alias("m"))
+        months = months.unionByName(delta.select(_load_month("first_batch_at").alias("m")))
+        touched = sorted(r.m for r in months.distinct().collect())
+        old = [loc for loc in (wh.current_locations().get(f"{FACT}/load_month={m}") for m in touched) if loc]
+        existing = wh.read_paths(old, MART_SCHEMAS[FACT])
+        merged = new_fact(existing, valid, dims)
+    folder = f"{wh.path(FACT)}/v-{commit}"
+    merged.withColumn("load_month", _load_month("first_batch_at")).write.partitionBy("load_month").parquet(folder)
+    months_only = struct(("transaction_id", STRING), ("load_month", STRING))
+    written = [r.load_month for r in wh.spark.read.schema(months_only).parquet(folder).select("load_month").distinct().collect()]
+    out = {f"{FACT}/load_month={m}": f"{folder}/load_month={m}" for m in written}
+    for m in touched:
+        out.setdefault(f"{FACT}/load_month={m}", "")
+    return out
+
+
 def batch_times(landed: DataFrame) -> list[dt.datetime]:
     """Sorted landing times (one per batch; metadata, not data)."""
     return [r[0] for r in landed.select(BATCH).distinct().orderBy(BATCH).collect()]

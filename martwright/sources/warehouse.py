@@ -45,14 +45,15 @@ class Warehouse:
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
-    def _read_parquet(self, path: str) -> DataFrame | None:
+    def _read_parquet(self, path: str, schema: StructType) -> DataFrame | None:
+        """Read with the declared schema; ``None`` if nothing is stored there."""
         try:
-            return self.spark.read.parquet(path)
+            return self.spark.read.schema(schema).parquet(path)
         except AnalysisException:
             return None
 
     def commits(self) -> DataFrame:
-        df = self._read_parquet(self.path(COMMITS))
+        df = self._read_parquet(self.path(COMMITS), COMMIT_SCHEMA)
         return df if df is not None else self.spark.createDataFrame([], COMMIT_SCHEMA)
 
     def current_locations(self) -> dict[str, str]:
@@ -65,27 +66,37 @@ class Warehouse:
         return {r.table_name: r.location for r in latest.collect()}
 
     def read(self, name: str, schema: StructType) -> DataFrame:
-        """The current version of a replaced table (empty if never written)."""
-        loc = self.current_locations().get(name)
-        df = self._read_parquet(loc) if loc else None
-        if df is None:
+        """The current version of a replaced table (empty if never written).
+
+        A table stored as parts (``name/...``) reads as the union of its parts.
+        """
+        locations = self.current_locations()
+        if name not in locations and any(k.startswith(name + "/") for k in locations):
+            return self.read_prefix(name, schema)
+        if name in locations and not locations[name]:
             return self.spark.createDataFrame([], schema)
-        return conform_to_schema(df, schema)
+        loc = locations.get(name)
+        df = self._read_parquet(loc, schema) if loc else None
+        return df if df is not None else self.spark.createDataFrame([], schema)
 
     def read_prefix(self, prefix: str, schema: StructType) -> DataFrame:
         """Union of the current versions of every table named ``prefix/...``.
 
         Used for outputs committed one micro-batch at a time.
         """
-        locations = [loc for name, loc in sorted(self.current_locations().items()) if name.startswith(prefix + "/")]
+        locations = self.part_locations(prefix)
         if not locations:
             return self.spark.createDataFrame([], schema)
-        return conform_to_schema(self.spark.read.parquet(*locations), schema)
+        return self.spark.read.schema(schema).parquet(*locations)
+
+    def part_locations(self, prefix: str) -> list[str]:
+        """Current, non-empty locations of the parts ``prefix/...`` of a table."""
+        return [loc for name, loc in sorted(self.current_locations().items()) if name.startswith(prefix + "/") and loc]
 
     def read_log(self, name: str, schema: StructType) -> DataFrame:
         """All rows of an append-only log (empty if none)."""
-        df = self._read_parquet(self.path(name))
-        return conform_to_schema(df, schema) if df is not None else self.spark.createDataFrame([], schema)
+        df = self._read_parquet(self.path(name), schema)
+        return df if df is not None else self.spark.createDataFrame([], schema)
 
     # --- writes ------------------------------------------------------------------
 
@@ -101,8 +112,14 @@ class Warehouse:
         writer.parquet(loc)
         return loc
 
+    def read_paths(self, locations: list[str], schema: StructType) -> DataFrame:
+        """Rows of several stored locations (empty when there are none)."""
+        if not locations:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(*locations)
+
     def read_version(self, location: str, schema: StructType) -> DataFrame:
-        return conform_to_schema(self.spark.read.parquet(location), schema)
+        return self.spark.read.schema(schema).parquet(location)
 
     def publish(self, commit_id: str, locations: dict[str, str], note: str = "") -> None:
         """Make written versions current together: one small file appended."""
