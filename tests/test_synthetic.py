@@ -1,0 +1,49 @@
+"""Synthetic batches are repeatable, in their domains, and defects are caught."""
+
+import datetime as dt
+
+from pyspark.sql import functions as F
+
+from martwright.operators import quality, star
+from martwright.plans import sql_access
+from martwright.sources.synthetic import CHANNELS, REGIONS, generate_transactions, inject_defects
+
+END = dt.datetime(2024, 3, 15, 12)
+
+
+def test_generation_is_repeatable_and_in_domain(spark):
+    a = generate_transactions(spark, 2000, END, seed=7, partitions=1)
+    b = generate_transactions(spark, 2000, END, seed=7, partitions=5)
+    assert sorted(map(tuple, a.collect())) == sorted(map(tuple, b.collect()))
+    stats = a.agg(
+        F.count_distinct("transaction_id").alias("ids"),
+        F.min("revenue_usd").alias("lo"), F.max("revenue_usd").alias("hi"),
+        F.min("units_sold").alias("ulo"), F.max("units_sold").alias("uhi"),
+        F.min("date").alias("first"), F.max("date").alias("last"),
+    ).first()
+    assert stats.ids == 2000
+    assert 10.0 <= stats.lo and stats.hi <= 5000.0 and 1 <= stats.ulo and stats.uhi <= 100
+    assert END - dt.timedelta(days=30) <= stats.first and stats.last <= END
+    assert {r.region for r in a.select("region").distinct().collect()} == set(REGIONS)
+    assert {r.channel for r in a.select("channel").distinct().collect()} == set(CHANNELS)
+    assert a.where(~F.col("transaction_id").rlike("^[0-9a-f]{8}-[0-9a-f]{4}-4[0-9a-f]{3}-[89ab][0-9a-f]{3}-[0-9a-f]{12}$")).count() == 0
+
+
+def test_defects_hit_about_a_quarter_and_are_detected(spark):
+    clean = generate_transactions(spark, 8000, END, seed=3)
+    dirty = inject_defects(clean, fraction=0.25, seed=3)
+    valid = star.valid_transactions(dirty).count()
+    assert 0.70 * 8000 < valid < 0.80 * 8000
+    checks = {r.check_name: r.records_failed for r in quality.standard_checks(dirty, "2024-03-16").collect()}
+    assert checks["null_critical_columns"] > 0 and checks["invalid_revenue_range"] > 0
+    assert checks["duplicate_transaction_id"] == 0 and checks["missing_customer_id"] == 0
+
+
+def test_views_are_queryable_by_sql(spark):
+    mart = star.build_mart(generate_transactions(spark, 500, END, seed=1))
+    sql_access.register_views(mart)
+    total = sql_access.query(
+        spark, "SELECT SUM(total_revenue) AS r FROM monthly_revenue_by_region WHERE region_name = :r", {"r": "EMEA"}
+    ).first().r
+    direct = mart.fact.join(mart.dim_region.where("region_name = 'EMEA'"), "region_key").agg(F.sum("revenue_usd")).first()[0]
+    assert abs(total - direct) < 1e-6
