@@ -22,9 +22,8 @@ import uuid
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from martwright.schemas import BIGINT, DATE, DOUBLE, STRING, TIMESTAMP_NTZ, struct
+from martwright.schemas import BIGINT, STRING, TIMESTAMP_NTZ, struct
 from pyspark.sql.window import Window
 
 from martwright import schemas
@@ -380,7 +379,13 @@ def _write_fact(wh: Warehouse, commit: str, current_fact: DataFrame | None, vali
         existing = wh.read_paths(old, MART_SCHEMAS[FACT])
         merged = new_fact(existing, valid, dims)
     folder = f"{wh.path(FACT)}/v-{commit}"
-    merged.withColumn("load_month", _load_month("first_batch_at")).write.partitionBy("load_month").parquet(folder)
+    # Files are sorted by sale day, so a date-range filter on ``date_key``
+    # skips row groups through Parquet statistics even though the folders are
+    # keyed by landing month.
+    out_rows = merged.withColumn("load_month", _load_month("first_batch_at"))
+    out_rows.repartition("load_month", "date_key").sortWithinPartitions("date_key").write.partitionBy(
+        "load_month"
+    ).parquet(folder)
     months_only = struct(("transaction_id", STRING), ("load_month", STRING))
     written = [r.load_month for r in wh.spark.read.schema(months_only).parquet(folder).select("load_month").distinct().collect()]
     out = {f"{FACT}/load_month={m}": f"{folder}/load_month={m}" for m in written}

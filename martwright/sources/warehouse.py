@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from martwright.schemas import BIGINT, DATE, DOUBLE, STRING, TIMESTAMP_NTZ, struct
+from martwright.schemas import BIGINT, STRING, TIMESTAMP_NTZ, struct
 
 from martwright.sources.tables import conform_to_schema
 
