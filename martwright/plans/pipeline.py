@@ -379,11 +379,13 @@ def _write_fact(wh: Warehouse, commit: str, current_fact: DataFrame | None, vali
         existing = wh.read_paths(old, MART_SCHEMAS[FACT])
         merged = new_fact(existing, valid, dims)
     folder = f"{wh.path(FACT)}/v-{commit}"
-    # Files are sorted by sale day, so a date-range filter on ``date_key``
-    # skips row groups through Parquet statistics even though the folders are
-    # keyed by landing month.
+    # Range partitioning on (month, day) gives each task a contiguous slice,
+    # so a task writes into few month folders and a hot month is split over
+    # several tasks.  Files are sorted by sale day, so a date-range filter on
+    # ``date_key`` skips row groups through Parquet statistics even though the
+    # folders are keyed by landing month.
     out_rows = merged.withColumn("load_month", _load_month("first_batch_at"))
-    out_rows.repartition("load_month", "date_key").sortWithinPartitions("date_key").write.partitionBy(
+    out_rows.repartitionByRange("load_month", "date_key").sortWithinPartitions("load_month", "date_key").write.partitionBy(
         "load_month"
     ).parquet(folder)
     months_only = struct(("transaction_id", STRING), ("load_month", STRING))

@@ -39,6 +39,10 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        # The single writer knows every commit it makes, so the folded commit
+        # log is read once and then kept current in memory.
+        self._locations: dict[str, str] | None = None
+        self._seq = 0
 
     # --- paths and reads ---------------------------------------------------------
 
@@ -60,10 +64,20 @@ class Warehouse:
         """Location of the current version of each replaced table.
 
         One row per table comes back to the driver: the commit log is folded
-        by Spark first.
+        by Spark first, once per ``Warehouse`` object (see :meth:`refresh`).
         """
-        latest = self.commits().groupBy("table_name").agg(F.max_by("location", "seq").alias("location"))
-        return {r.table_name: r.location for r in latest.collect()}
+        if self._locations is None:
+            self.refresh()
+        return dict(self._locations or {})
+
+    def refresh(self) -> None:
+        """Re-read the commit log, e.g. after another application committed."""
+        latest = self.commits().groupBy("table_name").agg(
+            F.max_by("location", "seq").alias("location"), F.max("seq").alias("seq")
+        )
+        rows = latest.collect()
+        self._locations = {r.table_name: r.location for r in rows}
+        self._seq = max((r.seq for r in rows), default=0)
 
     def read(self, name: str, schema: StructType) -> DataFrame:
         """The current version of a replaced table (empty if never written).
@@ -123,10 +137,13 @@ class Warehouse:
 
     def publish(self, commit_id: str, locations: dict[str, str], note: str = "") -> None:
         """Make written versions current together: one small file appended."""
-        seq = (self.commits().agg(F.max("seq")).first()[0] or 0) + 1
+        current = self.current_locations()
+        seq = self._seq + 1
         now = dt.datetime.now().replace(microsecond=0)
         rows = [(commit_id, seq, name, loc, now, note) for name, loc in locations.items()]
         self.spark.createDataFrame(rows, COMMIT_SCHEMA).coalesce(1).write.mode("append").parquet(self.path(COMMITS))
+        current.update(locations)
+        self._locations, self._seq = current, seq
 
     def commit(self, tables: dict[str, DataFrame], note: str = "") -> str:
         """Write new versions of ``tables`` and make them current together."""
