@@ -238,9 +238,13 @@ def keyed_fact(rows: DataFrame, mart_dims: Mart) -> DataFrame:
     no broadcast is forced: AQE turns a join into a broadcast once the
     measured size of a dimension is under the threshold.
     """
-    r = mart_dims.dim_region.select(F.col("region_name").alias("region"), "region_key")
-    p = mart_dims.dim_product.select("product_sku", "product_key")
-    c = mart_dims.dim_customer.select("customer_id", "customer_key")
+    # Each lookup is written as an aggregate on the natural key (a no-op, as
+    # natural keys are unique in a dimension).  That makes the uniqueness
+    # visible to Catalyst, which then drops the lookup from any query that
+    # never reads its surrogate key, and with it the dimension's build.
+    r = mart_dims.dim_region.groupBy(F.col("region_name").alias("region")).agg(F.max("region_key").alias("region_key"))
+    p = mart_dims.dim_product.groupBy("product_sku").agg(F.max("product_key").alias("product_key"))
+    c = mart_dims.dim_customer.groupBy("customer_id").agg(F.max("customer_key").alias("customer_key"))
     joined = rows.join(c, "customer_id", "left").join(p, "product_sku", "left").join(r, "region", "left")
     return joined.select(*schemas.FACT_TRANSACTIONS.fieldNames())
 
