@@ -1,10 +1,9 @@
 """Loading valid transactions into the star schema.
 
-The reference behaviour is an incremental load, batch after batch: new
-dimension members are inserted and never changed, and the fact is upserted on
-``transaction_id`` with only the two measures updated.  Replaying that loop
-batch by batch would take one Spark job per batch.  The load is expressed as
-a merge instead:
+The load is incremental, batch after batch: new dimension members are
+inserted and never changed, and the fact is upserted on ``transaction_id``
+with only the two measures updated.  Running that loop batch by batch would
+take one Spark job per batch.  The load is expressed as a merge instead:
 
 * Within a batch an id's representative is its greatest valid row by
   ``REPRESENTATIVE_FIELDS`` (NULLs lowest), i.e. ``max(struct(...))``.
@@ -255,7 +254,7 @@ def merge_fact(current: DataFrame, delta: DataFrame) -> DataFrame:
     New ids are inserted.  For known ids the attributes of the earlier first
     batch win and the measures of the later last batch win, a NULL
     ``units_sold`` included; nothing is deleted.  With batches applied in
-    order this is the reference upsert, and it is idempotent on reload.
+    order this is the batch-by-batch upsert, and it is idempotent on reload.
     """
     o, n = current.alias("o"), delta.alias("n")
     j = o.join(n, F.col("o.transaction_id") == F.col("n.transaction_id"), "full_outer")

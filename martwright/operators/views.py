@@ -1,7 +1,7 @@
 """The mart's four reporting views.
 
 All joins are inner equi-joins from the fact to a dimension, so fact rows
-with a NULL surrogate key drop out, as they do in the reference views.  The
+with a NULL surrogate key drop out of the views that join that dimension.  The
 date dimension holds one row per calendar day, a size set by the calendar
 rather than by the data volume, so it is broadcast.  Other dimensions grow
 with the data and are left to AQE, which broadcasts them only after measuring
