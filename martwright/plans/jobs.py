@@ -81,7 +81,11 @@ def flatten_indicator_pages(spark: SparkSession, base: str) -> DataFrame:
 
 
 def rejected_feed_payloads(spark: SparkSession, base: str) -> DataFrame:
-    return feeds.rejected_payloads(_quotes(spark, base), _pages(spark, base)).drop("body")
+    """The quarantine list; the rejected bodies are kept unchanged beside it."""
+    wh = _warehouse(spark, "rejected")
+    wh.append(pipeline.REJECTED_PAYLOADS, feeds.rejected_payloads(_quotes(spark, base), _pages(spark, base)))
+    stored = wh.read_log(pipeline.REJECTED_PAYLOADS, pipeline.REJECTED_SCHEMA)
+    return stored.drop("body")
 
 
 def quote_restatements(spark: SparkSession, base: str) -> DataFrame:
@@ -140,7 +144,10 @@ def valid_transactions(spark: SparkSession, base: str) -> DataFrame:
 
 
 def quarantine_invalid_transactions(spark: SparkSession, base: str) -> DataFrame:
-    return star.quarantine_invalid_transactions(_raw(spark, base))
+    """Rows that cannot load, written to their own table and read back."""
+    wh = _warehouse(spark, "quarantine")
+    pipeline.quarantine_transactions(wh, _raw(spark, base))
+    return wh.read_log(pipeline.QUARANTINE, pipeline.QUARANTINE_SCHEMA)
 
 
 def run_user_checks(spark: SparkSession, base: str) -> DataFrame:
@@ -203,13 +210,15 @@ def dashboard_kpis(spark: SparkSession, base: str) -> DataFrame:
 
 
 def load_star_schema(spark: SparkSession, base: str) -> DataFrame:
-    """The fact after loading every batch, with natural keys.
+    """Load every landed batch into a fresh mart and read the fact back.
 
-    The mart's fact joined back to its dimensions equals this one-pass form
-    (the tests check it), so the query skips the surrogate-key round trip.
+    The load inserts new dimension members with stable keys, upserts the fact
+    and writes one audit row per batch; the result is the stored fact with
+    natural keys.
     """
-    valid = star.valid_transactions(_raw(spark, base))
-    return star.fact_rows(valid).select(*schemas.FACT_ROWS.fieldNames())
+    wh = _warehouse(spark, "load")
+    pipeline.load_star_schema(wh, _raw(spark, base))
+    return star.natural_fact(pipeline.read_mart(wh))
 
 
 def fact_from_one_batch(spark: SparkSession, base: str) -> DataFrame:

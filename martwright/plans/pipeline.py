@@ -54,6 +54,10 @@ QUARANTINE = "quarantined_transactions"
 LOAD_REPORT = "load_report"
 LOADED_BATCHES = "_loaded_batches"
 REJECTED_COLUMNS = ["feed", "payload_id", "fetched_at", "reason", "body"]
+REJECTED_SCHEMA = struct(
+    ("feed", STRING), ("payload_id", BIGINT), ("fetched_at", TIMESTAMP_NTZ), ("reason", STRING), ("body", STRING)
+)
+QUARANTINE_SCHEMA = struct(*[(f.name, f.dataType) for f in schemas.RAW_TRANSACTIONS.fields], ("reason", STRING))
 
 LOADED_SCHEMA = struct(("batch_at", TIMESTAMP_NTZ))
 REPORT_SCHEMA = struct(("run_id", STRING), ("batch_at", TIMESTAMP_NTZ), ("rows_landed", BIGINT), ("valid_rows", BIGINT), ("new_ids", BIGINT), ("fact_rows", BIGINT))
@@ -248,7 +252,7 @@ def quarantine_transactions(wh: Warehouse, landed: DataFrame) -> None:
     """Write the rows that cannot load to their own table."""
     from martwright.operators.star import quarantine_invalid_transactions
 
-    wh.append(QUARANTINE, quarantine_invalid_transactions(landed))
+    wh.append(QUARANTINE, quarantine_invalid_transactions(landed), QUARANTINE_SCHEMA)
 
 
 # --- loading -----------------------------------------------------------------------

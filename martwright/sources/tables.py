@@ -35,8 +35,12 @@ def conform_to_schema(df: DataFrame, schema: StructType, nan_to_null: tuple[str,
 
 
 def read_table(spark: SparkSession, path: str, schema: StructType, nan_to_null: tuple[str, ...] = ()) -> DataFrame:
-    """Read a Parquet table and conform it to ``schema``."""
-    return conform_to_schema(spark.read.parquet(path), schema, nan_to_null)
+    """Read a Parquet table with the declared ``schema`` (no inference).
+
+    Columns are matched by name; a column the files lack reads as NULL and
+    narrower integer columns are widened by the reader.
+    """
+    return conform_to_schema(spark.read.schema(schema).parquet(path), schema, nan_to_null)
 
 
 def landed_transactions(spark: SparkSession, path: str) -> DataFrame:
