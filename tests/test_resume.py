@@ -49,9 +49,12 @@ def test_stop_at_any_write_then_resume(spark, landed, uninterrupted, tmp_path, m
             raise Stop()
         return real_publish(self, *args, **kwargs)
 
-    # Later batches re-send every id of the first ones (ten years on), so the
-    # stopped load both updates known ids and adds new dimension members.
-    more = landed.withColumn("ingested_at", F.col("ingested_at") + F.expr("INTERVAL 3650 DAYS"))
+    # Later batches re-send every id of the first ones (ten years on) under
+    # renamed customers, so the stopped load both updates known ids and adds
+    # new dimension members.
+    more = landed.withColumn("ingested_at", F.col("ingested_at") + F.expr("INTERVAL 3650 DAYS")).withColumn(
+        "customer_id", F.concat("customer_id", F.lit("-later"))
+    )
     everything = landed.unionByName(more)
     monkeypatch.setattr(Warehouse, "write_version", failing_write)
     monkeypatch.setattr(Warehouse, "publish", failing_publish)
