@@ -127,3 +127,25 @@ def quote_restatements(quote_rows: DataFrame) -> DataFrame:
         F.max("fetched_at").alias("last_fetched_at"),
     )
     return per_day.where((F.col("fetches") >= 2) & (F.col("min_close") != F.col("max_close")))
+
+
+def late_arrival_backfill_report(raw: DataFrame, max_days_late: int = 7) -> DataFrame:
+    """Valid sales a late-tolerant stream drops, per landing batch.
+
+    ``late_*`` counts valid rows dated more than ``max_days_late`` calendar
+    days before the landing day; ``future_*`` counts valid rows dated after the
+    landing time.  ``oldest_day`` is the earliest late sale day.  Only batches
+    that drop something appear; these rows are what a batch backfill reloads.
+    """
+    landed_day = F.to_date(F.col(BATCH))
+    valid = raw.where(is_valid_sale())
+    late = F.to_date("date") < F.date_sub(landed_day, max_days_late)
+    future = F.col("date") > F.col(BATCH)
+    per_batch = valid.where(late | future).groupBy(F.col(BATCH).alias("batch_at")).agg(
+        _count_if(late).alias("late_rows"),
+        F.coalesce(F.sum(F.when(late, F.col("revenue_usd"))), F.lit(0.0)).alias("late_revenue"),
+        _count_if(future).alias("future_rows"),
+        F.coalesce(F.sum(F.when(future, F.col("revenue_usd"))), F.lit(0.0)).alias("future_revenue"),
+        F.min(F.when(late, F.to_date("date"))).alias("oldest_day"),
+    )
+    return per_batch

@@ -127,6 +127,10 @@ def batch_lateness_profile(spark: SparkSession, base: str) -> DataFrame:
     return profiling.batch_lateness_profile(_raw(spark, base))
 
 
+def late_arrival_backfill_report(spark: SparkSession, base: str) -> DataFrame:
+    return profiling.late_arrival_backfill_report(_raw(spark, base), max_days_late=7)
+
+
 def spelling_variants(spark: SparkSession, base: str) -> DataFrame:
     return profiling.spelling_variants(_raw(spark, base))
 
