@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from martwright.functions.columns import REPRESENTATIVE_FIELDS, is_valid_sale
 from martwright.functions.text import normal_form
@@ -149,3 +150,37 @@ def late_arrival_backfill_report(raw: DataFrame, max_days_late: int = 7) -> Data
         F.min(F.when(late, F.to_date("date"))).alias("oldest_day"),
     )
     return per_batch
+
+
+def customer_attribute_history(raw: DataFrame) -> DataFrame:
+    """Type-2 history of each customer's region and channel across batches.
+
+    Per landing batch a customer's attributes are the greatest non-NULL region
+    and channel among its valid rows, as the dimension computes them for the
+    first batch.  A new version starts whenever they differ (NULL-safely) from
+    the customer's previous batch; ``valid_to`` is the start of the next
+    version, NULL for the current one.  The window runs over one row per
+    (customer, batch), so even the walk-in account has one row per batch.
+    """
+    per_batch = (
+        raw.where(is_valid_sale() & F.col("customer_id").isNotNull())
+        .groupBy("customer_id", BATCH)
+        .agg(F.max("region").alias("region"), F.max("channel").alias("acquisition_channel"))
+    )
+    by_time = Window.partitionBy("customer_id").orderBy(BATCH)
+    prev_region = F.lag("region").over(by_time)
+    prev_channel = F.lag("acquisition_channel").over(by_time)
+    first = F.row_number().over(by_time) == 1
+    changed = per_batch.withColumn(
+        "_new",
+        first | ~F.col("region").eqNullSafe(prev_region) | ~F.col("acquisition_channel").eqNullSafe(prev_channel),
+    ).where("_new")
+    versions = changed.withColumn("valid_to", F.lead(BATCH).over(by_time))
+    return versions.select(
+        "customer_id",
+        "region",
+        "acquisition_channel",
+        F.col(BATCH).alias("valid_from"),
+        "valid_to",
+        F.col("valid_to").isNull().alias("is_current"),
+    )

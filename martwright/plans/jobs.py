@@ -131,6 +131,10 @@ def late_arrival_backfill_report(spark: SparkSession, base: str) -> DataFrame:
     return profiling.late_arrival_backfill_report(_raw(spark, base), max_days_late=7)
 
 
+def customer_attribute_history(spark: SparkSession, base: str) -> DataFrame:
+    return profiling.customer_attribute_history(_raw(spark, base))
+
+
 def spelling_variants(spark: SparkSession, base: str) -> DataFrame:
     return profiling.spelling_variants(_raw(spark, base))
 
