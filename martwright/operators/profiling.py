@@ -184,3 +184,28 @@ def customer_attribute_history(raw: DataFrame) -> DataFrame:
         "valid_to",
         F.col("valid_to").isNull().alias("is_current"),
     )
+
+
+def quote_price_series(quote_rows: DataFrame) -> DataFrame:
+    """Every trading day of every symbol, priced from its latest accepted fetch.
+
+    A replace-by-symbol table keeps only the latest response's days; this
+    series keeps every day any accepted fetch carried, taking each day's
+    prices from the latest fetch (by fetched_at, then fetch_id) that has it,
+    and marks days whose close was restated between fetches.
+    """
+    latest = F.max(
+        F.struct("fetched_at", "fetch_id", "open", "high", "low", "close", "volume")
+    ).alias("_l")
+    per_day = quote_rows.groupBy("symbol", "date").agg(
+        latest,
+        F.count(F.lit(1)).alias("fetches"),
+        (F.min("close") != F.max("close")).alias("restated"),
+    )
+    return per_day.select(
+        "symbol",
+        "date",
+        *[F.col(f"_l.{c}").alias(c) for c in ("open", "high", "low", "close", "volume")],
+        "fetches",
+        "restated",
+    )

@@ -92,6 +92,10 @@ def quote_restatements(spark: SparkSession, base: str) -> DataFrame:
     return profiling.quote_restatements(feeds.flatten_daily_quotes(_quotes(spark, base)))
 
 
+def quote_price_series(spark: SparkSession, base: str) -> DataFrame:
+    return profiling.quote_price_series(feeds.flatten_daily_quotes(_quotes(spark, base)))
+
+
 def conform_transactions_schema(spark: SparkSession, base: str) -> DataFrame:
     return conform_transactions(spark.read.parquet(table_path(base, "raw_transactions")))
 
