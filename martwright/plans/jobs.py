@@ -59,7 +59,7 @@ def _checks(spark: SparkSession, base: str) -> DataFrame:
 
 
 def _warehouse(spark: SparkSession, name: str) -> Warehouse:
-    return Warehouse(spark, scratch_path(spark, name))
+    return Warehouse.create(spark, scratch_path(spark, name))
 
 
 _CHECK_COLUMNS = ["check_name", "records_checked", "records_failed", "failure_rate"]

@@ -20,6 +20,7 @@ import datetime as dt
 import logging
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -325,7 +326,17 @@ def load_star_schema(wh: Warehouse, landed: DataFrame, run: str | None = None) -
     per-batch load report (``None`` when nothing is pending).
     """
     run = run or uuid.uuid4().hex[:12]
-    pending = pending_rows(wh, landed)
+    # The pending rows feed the report, four dimensions, the fact and the
+    # batch list; keep them for the duration of this load instead of reading
+    # the landed files once per output.  Spills to disk if it does not fit.
+    pending = pending_rows(wh, landed).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return _load_pending(wh, pending, run)
+    finally:
+        pending.unpersist()
+
+
+def _load_pending(wh: Warehouse, pending: DataFrame, run: str) -> DataFrame | None:
     batches = pending.select(F.col(BATCH).alias("batch_at")).distinct()
     if batches.isEmpty():
         return None
@@ -355,7 +366,9 @@ def load_star_schema(wh: Warehouse, landed: DataFrame, run: str | None = None) -
     part = f"{LOADED_BATCHES}/part={commit}"
     locations[part] = wh.write_version(part, batches, commit)
     wh.publish(commit, locations, note=f"load {run}")
-    return written.drop("run_id")
+    return wh.read_log(LOAD_REPORT, REPORT_SCHEMA).where(F.col("run_id") == run).join(
+        batches, "batch_at", "left_semi"
+    ).drop("run_id")
 
 
 def _load_month(ts: str) -> Column:

@@ -60,6 +60,13 @@ class Warehouse:
         df = self._read_parquet(self.path(COMMITS), COMMIT_SCHEMA)
         return df if df is not None else self.spark.createDataFrame([], COMMIT_SCHEMA)
 
+    @classmethod
+    def create(cls, spark: SparkSession, root: str) -> "Warehouse":
+        """A warehouse in a new, empty folder: there is no commit log to read yet."""
+        wh = cls(spark, root)
+        wh._locations, wh._seq = {}, 0
+        return wh
+
     def current_locations(self) -> dict[str, str]:
         """Location of the current version of each replaced table.
 
