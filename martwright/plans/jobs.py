@@ -54,7 +54,7 @@ def _validation_log(spark: SparkSession, base: str) -> DataFrame:
     return read_table(spark, table_path(base, "validation_log"), schemas.VALIDATION_LOG)
 
 
-def _checks(spark: SparkSession, base: str) -> DataFrame:
+def _user_checks(spark: SparkSession, base: str) -> DataFrame:
     return read_table(spark, table_path(base, "check_sql"), schemas.CHECK_SQL)
 
 
@@ -165,7 +165,7 @@ def quarantine_invalid_transactions(spark: SparkSession, base: str) -> DataFrame
 def run_user_checks(spark: SparkSession, base: str) -> DataFrame:
     wh = _warehouse(spark, "user-checks")
     return pipeline.run_user_checks(
-        wh, _raw(spark, base), _checks(spark, base), dt.datetime(2024, 7, 1)
+        wh, _raw(spark, base), _user_checks(spark, base), dt.datetime(2024, 7, 1)
     ).select(*_CHECK_COLUMNS)
 
 
@@ -177,7 +177,7 @@ def validate_transaction_batches(spark: SparkSession, base: str) -> DataFrame:
 
 def validate_batches_with_user_checks(spark: SparkSession, base: str) -> DataFrame:
     wh = _warehouse(spark, "validate-user")
-    pipeline.validate_batches_with_user_checks(wh, _raw(spark, base), _checks(spark, base))
+    pipeline.validate_batches_with_user_checks(wh, _raw(spark, base), _user_checks(spark, base))
     return wh.read_log(pipeline.VALIDATION_LOG, schemas.VALIDATION_LOG)
 
 
