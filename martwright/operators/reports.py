@@ -354,3 +354,34 @@ def day_key(value: dt.date | str) -> int:
     d = to_date(value)
     return d.year * 10000 + d.month * 100 + d.day
 
+
+
+def _month_index(col: str) -> Column:
+    """Months since year 0 of a ``yyyyMM`` integer."""
+    return (F.col(col) / 100).cast("int") * 12 + F.col(col) % 100
+
+
+def customer_cohort_retention(mart: Mart) -> DataFrame:
+    """Customers by first-purchase month, and how many buy again each month after.
+
+    Activity is folded to one row per (customer, month) before anything else,
+    so even the walk-in account adds at most one row per month; the cohort of
+    each customer is its earliest such month.  ``months_since`` 0 is the
+    cohort month itself.
+    """
+    f = mart.fact.join(mart.dim_customer.select("customer_key", "customer_id"), "customer_key")
+    month = (F.col("date_key") / 100).cast("int")
+    active = f.groupBy("customer_id", month.alias("ym")).agg(F.sum("revenue_usd").alias("revenue"))
+    cohort = active.groupBy("customer_id").agg(F.min("ym").alias("cohort_ym"))
+    joined = active.join(cohort, "customer_id")
+    since = (_month_index("ym") - _month_index("cohort_ym")).cast("int")
+    out = joined.groupBy("cohort_ym", since.alias("months_since")).agg(
+        F.count(F.lit(1)).alias("active_customers"), F.sum("revenue").alias("revenue")
+    )
+    return out.select(
+        (F.col("cohort_ym") / 100).cast("int").alias("cohort_year"),
+        (F.col("cohort_ym") % 100).cast("int").alias("cohort_month"),
+        "months_since",
+        "active_customers",
+        "revenue",
+    )

@@ -366,6 +366,10 @@ def monthly_channel_mix(spark: SparkSession, base: str) -> DataFrame:
     return reports.monthly_channel_mix(_mart(spark, base))
 
 
+def customer_cohort_retention(spark: SparkSession, base: str) -> DataFrame:
+    return reports.customer_cohort_retention(_mart(spark, base))
+
+
 def approx_distinct_customers_by_month(spark: SparkSession, base: str) -> DataFrame:
     return reports.approx_distinct_customers_by_month(_mart(spark, base))
 
