@@ -371,6 +371,17 @@ def _load_pending(wh: Warehouse, pending: DataFrame, run: str) -> DataFrame | No
     ).drop("run_id")
 
 
+def compact_mart(wh: Warehouse) -> None:
+    """Fold the per-load parts of the dimensions and the loaded-batch set.
+
+    A maintenance step to run now and then (for instance weekly); loads keep
+    working on either layout.
+    """
+    for name in DIMENSIONS:
+        wh.compact(name, MART_SCHEMAS[name])
+    wh.compact(LOADED_BATCHES, LOADED_SCHEMA)
+
+
 def _load_month(ts: str) -> Column:
     return F.date_format(F.col(ts), "yyyy-MM")
 

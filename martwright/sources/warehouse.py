@@ -172,6 +172,28 @@ class Warehouse:
         kept = current.join(df.select(key).distinct(), key, "left_anti")
         return self.commit({name: kept.unionByName(conform_to_schema(df, schema))}, note)
 
+    def compact(self, prefix: str, schema: StructType, files: int | None = None) -> str | None:
+        """Rewrite the parts ``prefix/...`` of a table as a single part.
+
+        Append-only tables (dimension members, loaded batches, per-micro-batch
+        outputs) gain one part per load; compaction keeps reads from opening
+        ever more small files.  The new part and the retirement of the old
+        ones are published in one commit, so readers see either layout.  Old
+        folders are left in place.
+        """
+        old = [name for name, loc in self.current_locations().items() if name.startswith(prefix + "/") and loc]
+        if len(old) < 2:
+            return None
+        rows = self.read_prefix(prefix, schema)
+        if files:
+            rows = rows.repartition(files)
+        commit_id = self.new_commit_id()
+        part = f"{prefix}/part={commit_id}"
+        locations = {part: self.write_version(part, rows, commit_id)}
+        locations.update({name: "" for name in old})
+        self.publish(commit_id, locations, note=f"compact {prefix}")
+        return commit_id
+
     def append(self, name: str, df: DataFrame, schema: StructType | None = None) -> None:
         """Append rows to a log table (created on first use)."""
         out = conform_to_schema(df, schema) if schema is not None else df

@@ -167,6 +167,7 @@ def test_surrogate_keys_are_unique_and_stable(spark, batch_a, both, scratch):
     wh = Warehouse(spark, scratch)
     pipeline.load_star_schema(wh, batch_a)
     before = {r.customer_id: r.customer_key for r in pipeline.read_mart(wh).dim_customer.collect()}
+    pipeline.compact_mart(wh)
     pipeline.load_star_schema(wh, both)
     after = {r.customer_id: r.customer_key for r in pipeline.read_mart(wh).dim_customer.collect()}
     assert all(after[c] == k for c, k in before.items())

@@ -28,3 +28,15 @@ def test_replace_by_key_keeps_other_keys(spark, scratch):
 
 def test_missing_table_reads_empty(spark, scratch):
     assert Warehouse(spark, scratch).read("nothing", SCHEMA).count() == 0
+
+
+def test_compaction_keeps_rows_and_switches_atomically(spark, scratch):
+    wh = Warehouse(spark, scratch)
+    for i in range(3):
+        wh.commit({f"t/part={i}": spark.createDataFrame([(f"k{i}", i)], SCHEMA)})
+    before = sorted(tuple(r) for r in wh.read("t", SCHEMA).collect())
+    assert wh.compact("t", SCHEMA) is not None
+    assert len(wh.part_locations("t")) == 1
+    assert sorted(tuple(r) for r in wh.read("t", SCHEMA).collect()) == before
+    reopened = Warehouse(spark, scratch)
+    assert sorted(tuple(r) for r in reopened.read("t", SCHEMA).collect()) == before
