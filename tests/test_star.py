@@ -166,12 +166,17 @@ def test_conflicting_valid_duplicates_keep_the_greatest_row(spark):
 def test_surrogate_keys_are_unique_and_stable(spark, batch_a, both, scratch):
     wh = Warehouse(spark, scratch)
     pipeline.load_star_schema(wh, batch_a)
+    pipeline.load_star_schema(wh, both)
     before = {r.customer_id: r.customer_key for r in pipeline.read_mart(wh).dim_customer.collect()}
+    fact_before = sorted(map(tuple, star.natural_fact(pipeline.read_mart(wh)).collect()))
     pipeline.compact_mart(wh)
-    pipeline.load_star_schema(wh, both)
+    assert len(wh.part_locations("dim_customer")) == 1
+    assert sorted(map(tuple, star.natural_fact(pipeline.read_mart(wh)).collect())) == fact_before
+    later = raw_frame(spark, [("tx12", "2024-03-17 00:00:00", "c10", "p1", "EMEA", 5.0, 1, "Web", "r1")], "2024-03-17 01:00:00")
+    pipeline.load_star_schema(wh, both.unionByName(later))
     after = {r.customer_id: r.customer_key for r in pipeline.read_mart(wh).dim_customer.collect()}
     assert all(after[c] == k for c, k in before.items())
-    assert len(set(after.values())) == len(after)
+    assert "c10" in after and len(set(after.values())) == len(after)
     assert min(after.values()) >= 1
 
 
