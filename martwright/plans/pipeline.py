@@ -34,6 +34,7 @@ from martwright.operators.profiling import batch_volume_alerts
 from martwright.operators.star import Mart, new_dimensions, new_fact, valid_transactions
 from martwright.sources import feeds
 from martwright.sources.tables import conform_transactions
+from martwright.session import checkpoint_root
 from martwright.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -337,7 +338,10 @@ def load_star_schema(wh: Warehouse, landed: DataFrame, run: str | None = None) -
 
 
 def _load_pending(wh: Warehouse, pending: DataFrame, run: str) -> DataFrame | None:
-    batches = pending.select(F.col(BATCH).alias("batch_at")).distinct()
+    # Pinned: once this load commits, the same rows are no longer pending, so
+    # a lazily recomputed batch list would come back empty.  One row per batch.
+    checkpoint_root(wh.spark)
+    batches = pending.select(F.col(BATCH).alias("batch_at")).distinct().checkpoint(eager=True)
     if batches.isEmpty():
         return None
     current = read_mart(wh)

@@ -205,3 +205,11 @@ def test_empty_input_gives_zeros(spark):
     assert {(r.records_checked, r.records_failed, r.failure_rate) for r in rows} == {(0, 0, 0.0)}
     assert star.natural_fact(star.build_mart(empty)).count() == 0
     assert reports.revenue_mom(star.build_mart(empty)).first().change_pct == 0.0
+
+
+def test_load_returns_its_report_after_commit(spark, batch_a, scratch):
+    wh = Warehouse(spark, scratch)
+    report = pipeline.load_star_schema(wh, batch_a)
+    rows = report.collect()
+    assert [(r.rows_landed, r.valid_rows, r.new_ids, r.fact_rows) for r in rows] == [(13, 6, 6, 6)]
+    assert pipeline.load_star_schema(wh, batch_a) is None
