@@ -28,3 +28,22 @@ def test_one_failing_feed_does_not_stop_the_others(spark, data_dir, scratch):
     assert by_source[pipeline.SOURCE_QUOTES] == (1, 0)
     assert wh.read(pipeline.INDICATORS_TABLE, schemas.API_ECONOMIC_DATA).count() > 0
     assert wh.read(pipeline.STAGING_TABLE, schemas.RAW_TRANSACTIONS).count() > 0
+
+
+def test_indicator_run_without_rows_keeps_the_table(spark, scratch):
+    import datetime as dt
+
+    # Made-up pages for the test: one good run, then a run of error bodies.
+    good = '[{"page": 1}, [{"countryiso3code": "AAA", "date": "2020", "value": 1.5}]]'
+    first = spark.createDataFrame([(1, dt.datetime(2024, 1, 1), good)], schemas.INDICATOR_PAGES)
+    errors = spark.createDataFrame(
+        [(2, dt.datetime(2024, 2, 1), '[{"message": []}]'), (3, dt.datetime(2024, 2, 1), '[{"page": 1}, null]')],
+        schemas.INDICATOR_PAGES,
+    )
+    wh = Warehouse.create(spark, scratch)
+    pipeline.ingest_gdp_indicators(wh, first)
+    pipeline.ingest_gdp_indicators(wh, errors)
+    rows = [tuple(r) for r in wh.read(pipeline.INDICATORS_TABLE, schemas.API_ECONOMIC_DATA).collect()]
+    assert rows == [("AAA", dt.datetime(2020, 1, 1), 1.5)]
+    statuses = sorted(r.status for r in wh.read_log(pipeline.INGESTION_LOG, schemas.INGESTION_LOG).collect())
+    assert statuses[0].startswith("Failed: ") and statuses[1] == "Success"
