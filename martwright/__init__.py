@@ -7,4 +7,6 @@ product, customer and sales-rep questions.  Every operator is a function over
 ``DataFrame``s, planned by Catalyst; storage lives in ``sources.warehouse``.
 """
 
-__all__ = ["schemas"]
+__version__ = "0.1.0"
+
+__all__ = ["functions", "operators", "plans", "schemas", "session", "sources", "streaming"]
