@@ -24,6 +24,8 @@ WEIGHTS = (5, 2, 1)
 #: A source is read through this often at most.
 MOST_PASSES = 3
 BLOCK_WORDS = 100_000
+#: Words of the mix that one output shard gets, more or less.
+SHARD_WORDS = 10_000_000
 #: Plans of more sources than this are joined by a shuffle.
 BROADCAST_SOURCES = 10_000
 
@@ -76,6 +78,7 @@ class Mix:
 
     plan: DataFrame
     n_sources: int
+    n_shards: int
     seed: int
 
 
@@ -84,7 +87,7 @@ def sized_documents(docs: DataFrame, seed: int = 0) -> DataFrame:
     return docs.select("doc_id", "source", F.size(words(F.col("text"))).cast("long").alias("size"), _place(seed).alias("place"))
 
 
-def plan_mix(sized: DataFrame, weights: tuple[float, ...] = WEIGHTS, n_shards: int = 16, block_words: int = BLOCK_WORDS, seed: int = 0) -> Mix:
+def plan_mix(sized: DataFrame, weights: tuple[float, ...] = WEIGHTS, n_shards: int | None = None, block_words: int = BLOCK_WORDS, seed: int = 0) -> Mix:
     """Decide how often each source is read, where its last pass ends and which shard gets which blocks.
 
     ``sized`` comes from :func:`sized_documents` and should be saved.  The
@@ -96,6 +99,7 @@ def plan_mix(sized: DataFrame, weights: tuple[float, ...] = WEIGHTS, n_shards: i
     ranges = saved(sized.groupBy("source", F.shiftright("place", 51).alias("range")).agg(F.sum("size").alias("size")))
     sizes = {r["source"]: r["size"] for r in ranges.groupBy("source").agg(F.sum("size").alias("size")).toLocalIterator()}
     target = targets(sizes, weights)
+    n_shards = n_shards or max(16, int(sum(target.values()) // SHARD_WORDS))
     passes = {s: int(target[s] // sizes[s]) if sizes[s] else 0 for s in sizes}
     rest = spark.createDataFrame([(s, float(target[s] - passes[s] * sizes[s])) for s in sizes], "of string, rest double")
     rest = F.broadcast(rest) if len(sizes) <= BROADCAST_SOURCES else rest
@@ -122,7 +126,7 @@ def plan_mix(sized: DataFrame, weights: tuple[float, ...] = WEIGHTS, n_shards: i
     shares = split_quotas(np.array(used, dtype=np.int64), n_shards, np.random.default_rng(seed)) if order else np.zeros((n_shards, 0), dtype=np.int64)
     starts = np.cumsum(shares, axis=0)[:-1]
     rows = [(s, int(sizes[s]), target[s], passes[s], cut.get(s, -1), blocks[s], [int(x) for x in starts[:, i]]) for i, s in enumerate(order)]
-    return Mix(spark.createDataFrame(rows, _PLAN), len(rows), seed)
+    return Mix(spark.createDataFrame(rows, _PLAN), len(rows), n_shards, seed)
 
 
 def draw(docs: DataFrame, mix: Mix, place: str | None = None) -> DataFrame:
@@ -139,7 +143,7 @@ def draw(docs: DataFrame, mix: Mix, place: str | None = None) -> DataFrame:
     return joined.withColumn(unused_name(joined, "copies"), copies)
 
 
-def mixed_documents(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, n_shards: int = 16, seed: int = 0) -> DataFrame:
+def mixed_documents(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, n_shards: int | None = None, seed: int = 0) -> DataFrame:
     """The mixed corpus: each document as often as the mix takes it, shuffled, with the columns of ``docs``.
 
     Each shard is one run of rows in random order.  A null text has no words;
@@ -151,4 +155,4 @@ def mixed_documents(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, n_sha
     copies = drawn.columns[-1]
     shard, turn = unused_name(drawn, "shard"), unused_name(drawn, "turn")
     dealt = drawn.select(*[drawn[c] for c in docs.columns], F.posexplode(copies).alias(turn, shard))
-    return dealt.repartition(n_shards, shard).sortWithinPartitions(shard, F.xxhash64(F.lit(seed + 1), turn, "doc_id"), "doc_id").drop(shard, turn)
+    return dealt.repartition(mix.n_shards, shard).sortWithinPartitions(shard, F.xxhash64(F.lit(seed + 1), turn, "doc_id"), "doc_id").drop(shard, turn)

@@ -151,6 +151,7 @@ def _shard(length: int):
     """Strings of a shard's segments that occur earlier in it, as ranges of bytes."""
 
     def run(rows: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.drop_duplicates(["doc", "tie", "start"])
         sizes = rows["text"].map(len).to_numpy()
         text = np.frombuffer(b"".join(rows["text"]), np.uint8)
         row = np.repeat(np.arange(len(rows)), sizes)
@@ -197,7 +198,9 @@ def repeated_ranges(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     """
     found = docs.where(F.octet_length("text") >= length).mapInPandas(_segment_rows(length, ANCHOR), _SEGMENT)
     same = Window.partitionBy("anchor")
-    again = F.lag("segment").over(same.orderBy("segment", "doc", "tie", "start")).eqNullSafe(F.col("segment"))
+    place = F.struct("doc", "tie", "start")
+    before = lambda value: F.lag(value).over(same.orderBy("segment", "doc", "tie", "start"))
+    again = before(F.col("segment")).eqNullSafe(F.col("segment")) & (before(place) != place)
     found = found.select("*", again.alias("again"), (F.min("segment").over(same) != F.max("segment").over(same)).alias("several"))
     found = read_back(found.where("settled or again or several").select("anchor", "doc", "tie", "start", "n", (F.col("settled") | F.col("again")).alias("again")), "segments")
     whole = found.where("again").select("doc", "tie", "start", (F.col("start") + F.col("n") + length - 1).alias("end"))
