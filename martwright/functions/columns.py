@@ -83,9 +83,24 @@ def failure_rate(failed: Column | str, checked: Column | str) -> Column:
 
 
 def run_id(prefix: str, ts: Column | str) -> Column:
-    """Run identifier such as ``RUN-20240315013000`` from a timestamp."""
+    """Run identifier such as ``RUN-20240315013000`` from a naive timestamp.
+
+    The digits are those of the timestamp as written, whatever the session's
+    time zone; ``date_format`` would shift an hour that a clock change skips.
+    """
     c = F.col(ts) if isinstance(ts, str) else ts
-    return F.concat(F.lit(prefix), F.date_format(c, "yyyyMMddHHmmss"))
+    return F.concat(F.lit(prefix), F.regexp_replace(F.substring(c.cast("string"), 1, 19), "[^0-9]", ""))
+
+
+def naive_seconds(ts: Column | str) -> Column:
+    """Seconds since 1970 of a naive timestamp, the same in every session time zone."""
+    c = F.col(ts) if isinstance(ts, str) else ts
+    return F.unix_date(F.to_date(c)) * F.lit(86400) + F.hour(c) * 3600 + F.minute(c) * 60 + F.extract(F.lit("SECOND"), c)
+
+
+def naive(value: dt.datetime) -> Column:
+    """A naive Python datetime as a ``TIMESTAMP_NTZ`` literal."""
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
 
 
 def as_of_midnight(as_of: dt.date | dt.datetime | str) -> Column:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from martwright.functions.columns import REPRESENTATIVE_FIELDS, is_valid_sale
+from martwright.functions.columns import naive_seconds, REPRESENTATIVE_FIELDS, is_valid_sale
 from martwright.functions.text import normal_form
 from martwright.operators.star import batch_representatives
 
@@ -37,17 +37,15 @@ def batch_lateness_profile(raw: DataFrame) -> DataFrame:
     ``max_lag_seconds`` is the largest landing-minus-sale gap, rounded down.
     """
     landed_day = F.to_date(F.col(BATCH))
-    lag_us = F.expr(f"timestampdiff(MICROSECOND, date, {BATCH})")
+    lag = naive_seconds(BATCH) - naive_seconds("date")
     per_batch = raw.groupBy(F.col(BATCH).alias("batch_at")).agg(
         F.count(F.lit(1)).alias("rows_landed"),
         F.count("date").alias("rows_with_date"),
         _count_if(F.col("date") > F.col(BATCH)).alias("future_rows"),
         _count_if(F.col("date") < F.date_sub(landed_day, 1).cast("timestamp_ntz")).alias("late_rows"),
-        F.max(lag_us).alias("_max_lag_us"),
+        F.max(lag).alias("_max_lag"),
     )
-    return per_batch.withColumn(
-        "max_lag_seconds", F.floor(F.col("_max_lag_us") / F.lit(1_000_000.0)).cast("bigint")
-    ).drop("_max_lag_us")
+    return per_batch.withColumn("max_lag_seconds", F.floor("_max_lag").cast("bigint")).drop("_max_lag")
 
 
 def transaction_corrections(raw: DataFrame) -> DataFrame:

@@ -320,7 +320,9 @@ def revenue_anomaly_flags(
     )
     z = F.when(F.col("baseline_std") > 0, (F.col("revenue") - F.col("baseline_mean")) / F.col("baseline_std"))
     scored = scored.withColumn("z_score", z)
-    flag = (F.col("history_days") >= min_history) & (F.abs(F.col("z_score")) > threshold)
+    # After days of equal revenue there is no deviation to measure by: any departure stands out.
+    departs = (F.col("baseline_std") == 0) & (F.abs(F.col("revenue") - F.col("baseline_mean")) > 0.005)
+    flag = (F.col("history_days") >= min_history) & (departs | F.coalesce(F.abs(F.col("z_score")) > threshold, F.lit(False)))
     return scored.withColumn("is_anomaly", F.coalesce(flag, F.lit(False)))
 
 

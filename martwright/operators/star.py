@@ -255,12 +255,19 @@ def merge_fact(current: DataFrame, delta: DataFrame) -> DataFrame:
     batch win and the measures of the later last batch win, a NULL
     ``units_sold`` included; nothing is deleted.  With batches applied in
     order this is the batch-by-batch upsert, and it is idempotent on reload.
+    Where one batch comes in pieces, the greater row by date, revenue and units
+    wins, as it would within the whole batch.
     """
     o, n = current.alias("o"), delta.alias("n")
     j = o.join(n, F.col("o.transaction_id") == F.col("n.transaction_id"), "full_outer")
     has_o, has_n = F.col("o.transaction_id").isNotNull(), F.col("n.transaction_id").isNotNull()
-    attrs_new = has_n & (~has_o | (F.col("n.first_batch_at") < F.col("o.first_batch_at")))
-    measures_new = has_n & (~has_o | (F.col("n.last_batch_at") >= F.col("o.last_batch_at")))
+    row = lambda side, *names: F.struct(*[F.col(f"{side}.{c}") for c in names])
+    one_batch = F.col("o.first_batch_at") == F.col("o.last_batch_at")
+    by_date = row("n", "date", "revenue_usd", "units_sold") > row("o", "date", "revenue_usd", "units_sold")
+    greater = F.when(one_batch, by_date).otherwise(row("n", "revenue_usd", "units_sold") > row("o", "revenue_usd", "units_sold"))
+    same = lambda c: F.col(f"n.{c}") == F.col(f"o.{c}")
+    attrs_new = has_n & (~has_o | (F.col("n.first_batch_at") < F.col("o.first_batch_at")) | (same("first_batch_at") & one_batch & by_date))
+    measures_new = has_n & (~has_o | (F.col("n.last_batch_at") > F.col("o.last_batch_at")) | (same("last_batch_at") & greater))
     attr_cols = ["date", "date_key", "customer_key", "product_key", "region_key", "channel", "rep_id"]
     cols = [F.coalesce("o.transaction_id", "n.transaction_id").alias("transaction_id")]
     for c in schemas.FACT_TRANSACTIONS.fieldNames()[1:]:

@@ -28,7 +28,7 @@ from martwright.schemas import BIGINT, STRING, TIMESTAMP_NTZ, struct
 from pyspark.sql.window import Window
 
 from martwright import schemas
-from martwright.functions.columns import is_valid_sale, run_id
+from martwright.functions.columns import naive, is_valid_sale, run_id
 from martwright.operators import quality
 from martwright.operators.profiling import batch_volume_alerts
 from martwright.operators.star import Mart, new_dimensions, new_fact, valid_transactions
@@ -202,7 +202,7 @@ def ingest_all_feeds(
             log.error("feed %s failed: %s", name, exc)
             failed.append(name)
             now = dt.datetime.now().replace(microsecond=0)
-            row = [(now, name, 0, f"Failed: {str(exc).splitlines()[0][:200]}")]
+            row = [(now, name, 0, f"Failed: {exc}")]
             wh.append(INGESTION_LOG, wh.spark.createDataFrame(row, schemas.INGESTION_LOG))
     return failed
 
@@ -319,9 +319,15 @@ def audit_rows(report: DataFrame) -> DataFrame:
     )
 
 
-def load_star_schema(wh: Warehouse, landed: DataFrame, run: str | None = None) -> DataFrame | None:
+def load_star_schema(
+    wh: Warehouse, landed: DataFrame, run: str | None = None, skip_loaded: bool = True
+) -> DataFrame | None:
     """Load all pending batches into the mart as one commit.
 
+    With ``skip_loaded`` batches that were committed before are left out.  A
+    stream turns it off, since one batch may arrive in several micro-batches;
+    merging the same rows again changes nothing.
+
     Writes the audit rows first and the mart commit last, so a stop leaves
     the previous mart current and a restart redoes this step.  Returns the
     per-batch load report (``None`` when nothing is pending).
@@ -330,7 +336,7 @@ def load_star_schema(wh: Warehouse, landed: DataFrame, run: str | None = None) -
     # The pending rows feed the report, four dimensions, the fact and the
     # batch list; keep them for the duration of this load instead of reading
     # the landed files once per output.  Spills to disk if it does not fit.
-    pending = pending_rows(wh, landed).persist(StorageLevel.MEMORY_AND_DISK)
+    pending = (pending_rows(wh, landed) if skip_loaded else landed).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         return _load_pending(wh, pending, run)
     finally:
@@ -450,7 +456,7 @@ def nightly_run(wh: Warehouse, landed: DataFrame, batches_per_commit: int | None
         groups = []
         for i in range(0, len(times), batches_per_commit):
             lo, hi = times[i], times[min(i + batches_per_commit, len(times)) - 1]
-            groups.append(pending.where(F.col(BATCH).between(lo, hi)))
+            groups.append(pending.where(F.col(BATCH).between(naive(lo), naive(hi))))
     for group in groups:
         if group.isEmpty():
             continue

@@ -50,10 +50,12 @@ class Warehouse:
         return f"{self.root}/{name}"
 
     def _read_parquet(self, path: str, schema: StructType) -> DataFrame | None:
-        """Read with the declared schema; ``None`` if nothing is stored there."""
+        """Read with the declared schema; ``None`` if nothing was ever stored there."""
         try:
             return self.spark.read.schema(schema).parquet(path)
-        except AnalysisException:
+        except AnalysisException as exc:
+            if exc.getCondition() != "PATH_NOT_FOUND":
+                raise
             return None
 
     def commits(self) -> DataFrame:
@@ -96,9 +98,10 @@ class Warehouse:
             return self.read_prefix(name, schema)
         if name in locations and not locations[name]:
             return self.spark.createDataFrame([], schema)
-        loc = locations.get(name)
-        df = self._read_parquet(loc, schema) if loc else None
-        return df if df is not None else self.spark.createDataFrame([], schema)
+        if name not in locations:
+            return self.spark.createDataFrame([], schema)
+        # A committed table must be there: missing files are an error, not an empty table.
+        return self.spark.read.schema(schema).parquet(locations[name])
 
     def read_prefix(self, prefix: str, schema: StructType) -> DataFrame:
         """Union of the current versions of every table named ``prefix/...``.
