@@ -95,7 +95,7 @@ def run_id(prefix: str, ts: Column | str) -> Column:
 def naive_seconds(ts: Column | str) -> Column:
     """Seconds since 1970 of a naive timestamp, the same in every session time zone."""
     c = F.col(ts) if isinstance(ts, str) else ts
-    return F.unix_date(F.to_date(c)) * F.lit(86400) + F.hour(c) * 3600 + F.minute(c) * 60 + F.extract(F.lit("SECOND"), c)
+    return F.unix_date(F.to_date(c)).cast("long") * 86400 + F.hour(c) * 3600 + F.minute(c) * 60 + F.extract(F.lit("SECOND"), c)
 
 
 def naive(value: dt.datetime) -> Column:
