@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from martwright.functions.columns import to_date
-from martwright.operators.star import Mart
-from martwright.operators.views import customer_lifetime_value_summary, top_products_by_quarter
+from martwright.operators.star import LandedSales, Mart
+from martwright.operators.views import customer_lifetime_value_summary, top_products_by_quarter, year_month
 
 UNKNOWN = "Unknown"
 EARLIEST = dt.date(1900, 1, 1)
@@ -47,14 +47,6 @@ def _day_range(start: dt.date | str | None, end: dt.date | str | None) -> Column
     return F.col("date_key").between(day_key(lo), day_key(hi))
 
 
-def _ym(col: str = "date_key") -> list[Column]:
-    """Calendar year and month decoded from ``yyyyMMdd``."""
-    return [
-        (F.col(col) / 10000).cast("int").alias("year"),
-        ((F.col(col) / 100).cast("int") % 100).cast("int").alias("month"),
-    ]
-
-
 # --- filter domains ------------------------------------------------------------
 
 
@@ -68,7 +60,7 @@ def category_options(mart: Mart) -> DataFrame:
     return mart.dim_product.where(F.col("category") != UNKNOWN).select("category").distinct()
 
 
-def channel_options(mart: Mart) -> DataFrame:
+def channel_options(mart: Mart | LandedSales) -> DataFrame:
     """Distinct non-NULL channels in the fact."""
     return mart.fact.where(F.col("channel").isNotNull()).select("channel").distinct()
 
@@ -86,7 +78,7 @@ def date_bounds(mart: Mart, as_of: dt.date | str) -> DataFrame:
 
 
 def slice_sales(
-    mart: Mart,
+    mart: Mart | LandedSales,
     start: dt.date | str | None = None,
     end: dt.date | str | None = None,
     regions: Sequence[str] | None = None,
@@ -94,10 +86,8 @@ def slice_sales(
     channels: Sequence[str] | None = None,
 ) -> DataFrame:
     """Fact rows matching all four filters, with region and SKU names."""
-    f = (
-        mart.fact.where(_day_range(start, end) & _in("channel", channels))
-        .join(mart.dim_region.where(_in("region_name", regions)), "region_key")
-        .join(mart.dim_product.where(_in("category", categories)), "product_key")
+    f = mart.sales("region", "product").where(
+        _day_range(start, end) & _in("channel", channels) & _in("region_name", regions) & _in("category", categories)
     )
     return f.select(
         "transaction_id", "date", "region_name", "product_sku", "channel", "revenue_usd", "units_sold"
@@ -107,14 +97,14 @@ def slice_sales(
 # --- KPIs ----------------------------------------------------------------------
 
 
-def latest_months_revenue(mart: Mart, regions: Sequence[str] | None = None, n: int = 2) -> DataFrame:
+def latest_months_revenue(mart: Mart | LandedSales, regions: Sequence[str] | None = None, n: int = 2) -> DataFrame:
     """Revenue of the ``n`` latest (year, month) with sales in the regions."""
-    f = mart.fact.join(mart.dim_region.where(_in("region_name", regions)), "region_key")
-    monthly = f.groupBy(*_ym()).agg(F.sum("revenue_usd").alias("rev"))
+    f = mart.sales("region").where(_in("region_name", regions))
+    monthly = f.groupBy(*year_month()).agg(F.sum("revenue_usd").alias("rev"))
     return monthly.orderBy(F.desc("year"), F.desc("month")).limit(n)
 
 
-def revenue_mom(mart: Mart, regions: Sequence[str] | None = None) -> DataFrame:
+def revenue_mom(mart: Mart | LandedSales, regions: Sequence[str] | None = None) -> DataFrame:
     """Latest month's revenue and its percent change from the month before it.
 
     The two months are the latest with data; they need not be adjacent.  A
@@ -134,14 +124,14 @@ def _change(cur: str, prev: str) -> Column:
     return F.when(F.col(prev) > 0, (F.col(cur) - F.col(prev)) / F.col(prev) * 100.0).otherwise(F.lit(0.0))
 
 
-def revenue_mom_by_region(mart: Mart, exclude: Sequence[str] = (UNKNOWN,)) -> DataFrame:
+def revenue_mom_by_region(mart: Mart | LandedSales, exclude: Sequence[str] = (UNKNOWN,)) -> DataFrame:
     """Month-over-month change computed separately for every region.
 
     Monthly totals per region are small (regions x months), so ranking them
     per region is cheap; Spark also limits each group before the shuffle.
     """
-    f = mart.fact.join(mart.dim_region.where(~F.col("region_name").isin(list(exclude))), "region_key")
-    monthly = f.groupBy("region_name", *_ym()).agg(F.sum("revenue_usd").alias("rev"))
+    f = mart.sales("region").where(~F.col("region_name").isin(list(exclude)))
+    monthly = f.groupBy("region_name", *year_month()).agg(F.sum("revenue_usd").alias("rev"))
     w = Window.partitionBy("region_name").orderBy(F.desc("year"), F.desc("month"))
     top2 = monthly.withColumn("_i", F.row_number().over(w)).where(F.col("_i") <= 2)
     out = top2.groupBy("region_name").agg(
@@ -157,43 +147,39 @@ def revenue_mom_by_region(mart: Mart, exclude: Sequence[str] = (UNKNOWN,)) -> Da
 
 
 def revenue_trend(
-    mart: Mart,
+    mart: Mart | LandedSales,
     start: dt.date | str | None = None,
     end: dt.date | str | None = None,
     regions: Sequence[str] | None = None,
 ) -> DataFrame:
     """Daily revenue per region over a date range, ordered by day."""
-    f = mart.fact.where(_day_range(start, end)).join(
-        mart.dim_region.where(_in("region_name", regions)), "region_key"
-    )
+    f = mart.sales("region").where(_day_range(start, end) & _in("region_name", regions))
     daily = f.groupBy(F.to_date("date").alias("date"), "region_name").agg(F.sum("revenue_usd").alias("rev"))
     return daily.orderBy("date", "region_name")
 
 
 def top_products(
-    mart: Mart, start: dt.date | str | None = None, end: dt.date | str | None = None, k: int = 10
+    mart: Mart | LandedSales, start: dt.date | str | None = None, end: dt.date | str | None = None, k: int = 10
 ) -> DataFrame:
     """The ``k`` products with the highest revenue in a date range.
 
     ``orderBy(...).limit(k)`` plans as a per-partition top-k with a final
     merge, never a global sort.
     """
-    f = mart.fact.where(_day_range(start, end)).join(mart.dim_product, "product_key")
+    f = mart.sales("product").where(_day_range(start, end))
     per_sku = f.groupBy("product_sku").agg(F.sum("revenue_usd").alias("rev"))
     return per_sku.orderBy(F.desc("rev"), F.asc("product_sku")).limit(k)
 
 
 def revenue_by_region_channel(
-    mart: Mart, regions: Sequence[str] | None = None, channels: Sequence[str] | None = None
+    mart: Mart | LandedSales, regions: Sequence[str] | None = None, channels: Sequence[str] | None = None
 ) -> DataFrame:
     """Revenue per region and channel for the chosen regions and channels."""
-    f = mart.fact.where(_in("channel", channels)).join(
-        mart.dim_region.where(_in("region_name", regions)), "region_key"
-    )
+    f = mart.sales("region").where(_in("channel", channels) & _in("region_name", regions))
     return f.groupBy("region_name", "channel").agg(F.sum("revenue_usd").alias("rev"))
 
 
-def region_channel_matrix(mart: Mart, regions: Sequence[str] | None, channels: Sequence[str]) -> DataFrame:
+def region_channel_matrix(mart: Mart | LandedSales, regions: Sequence[str] | None, channels: Sequence[str]) -> DataFrame:
     """Revenue pivoted to one row per region and one column per channel.
 
     The channel list is passed explicitly so the output schema does not
@@ -206,9 +192,9 @@ def region_channel_matrix(mart: Mart, regions: Sequence[str] | None, channels: S
     )
 
 
-def rep_units_vs_revenue(mart: Mart, regions: Sequence[str] | None = None) -> DataFrame:
+def rep_units_vs_revenue(mart: Mart | LandedSales, regions: Sequence[str] | None = None) -> DataFrame:
     """Units and revenue per sales rep in the chosen regions."""
-    f = mart.fact.join(mart.dim_region.where(_in("region_name", regions)), "region_key")
+    f = mart.sales("region").where(_in("region_name", regions))
     return f.groupBy("rep_id").agg(
         F.sum("units_sold").cast("bigint").alias("units"), F.sum("revenue_usd").alias("rev")
     )
@@ -227,9 +213,9 @@ def acquisition_funnel(mart: Mart) -> DataFrame:
 # --- rankings ------------------------------------------------------------------
 
 
-def top_reps_by_region(mart: Mart, k: int = 3) -> DataFrame:
+def top_reps_by_region(mart: Mart | LandedSales, k: int = 3) -> DataFrame:
     """The ``k`` highest-revenue reps of each region, ties by rep id."""
-    f = mart.fact.where(F.col("rep_id").isNotNull()).join(mart.dim_region, "region_key")
+    f = mart.sales("region").where(F.col("rep_id").isNotNull())
     per_rep = f.groupBy("region_name", "rep_id").agg(
         F.sum("revenue_usd").alias("revenue"), F.count(F.lit(1)).alias("deals")
     )
@@ -238,7 +224,7 @@ def top_reps_by_region(mart: Mart, k: int = 3) -> DataFrame:
     return ranked.select("region_name", F.col("rank").cast("int"), "rep_id", "revenue", "deals")
 
 
-def top_products_per_quarter(mart: Mart, k: int = 5) -> DataFrame:
+def top_products_per_quarter(mart: Mart | LandedSales, k: int = 5) -> DataFrame:
     """The ``k`` highest-revenue products of every calendar quarter.
 
     ``row_number() <= k`` lets Spark keep only the top ``k`` of each quarter
@@ -250,7 +236,7 @@ def top_products_per_quarter(mart: Mart, k: int = 5) -> DataFrame:
     return ranked.select("year", "quarter", F.col("rank").cast("int"), "product_sku", "total_revenue")
 
 
-def top_customers_by_revenue(mart: Mart, k: int = 20) -> DataFrame:
+def top_customers_by_revenue(mart: Mart | LandedSales, k: int = 20) -> DataFrame:
     """The ``k`` customers with the highest lifetime revenue, ties by id."""
     clv = customer_lifetime_value_summary(mart)
     return (
@@ -260,9 +246,9 @@ def top_customers_by_revenue(mart: Mart, k: int = 20) -> DataFrame:
     )
 
 
-def monthly_channel_mix(mart: Mart) -> DataFrame:
+def monthly_channel_mix(mart: Mart | LandedSales) -> DataFrame:
     """Each channel's revenue and share of its month's revenue, all fact rows."""
-    monthly = mart.fact.groupBy(*_ym(), "channel").agg(F.sum("revenue_usd").alias("revenue"))
+    monthly = mart.fact.groupBy(*year_month(), "channel").agg(F.sum("revenue_usd").alias("revenue"))
     month_total = F.sum("revenue").over(Window.partitionBy("year", "month"))
     return monthly.withColumn("share_pct", F.col("revenue") / month_total * 100.0)
 
@@ -270,21 +256,21 @@ def monthly_channel_mix(mart: Mart) -> DataFrame:
 # --- approximate summaries for large facts -------------------------------------------
 
 
-def approx_distinct_customers_by_month(mart: Mart, rsd: float = 0.01) -> DataFrame:
+def approx_distinct_customers_by_month(mart: Mart | LandedSales, rsd: float = 0.01) -> DataFrame:
     """Estimated distinct buying customers per month and region (HyperLogLog++).
 
     Customer keys map one to one to customer ids, so the sketch hashes the
     key and needs no join to the customer dimension.
     """
-    f = mart.fact.join(mart.dim_region, "region_key", "left")
-    return f.groupBy(*_ym(), F.col("region_name").alias("region")).agg(
+    f = mart.sales("region", how="left")
+    return f.groupBy(*year_month(), F.col("region_name").alias("region")).agg(
         F.approx_count_distinct("customer_key", rsd).cast("bigint").alias("customers")
     )
 
 
-def approx_revenue_percentiles_by_region(mart: Mart, accuracy: int = 10_000) -> DataFrame:
+def approx_revenue_percentiles_by_region(mart: Mart | LandedSales, accuracy: int = 10_000) -> DataFrame:
     """Approximate p50, p90 and p99 sale revenue per region (NULL region included)."""
-    f = mart.fact.join(mart.dim_region, "region_key", "left")
+    f = mart.sales("region", how="left")
     q = F.percentile_approx("revenue_usd", [0.5, 0.9, 0.99], accuracy)
     out = f.groupBy(F.col("region_name").alias("region")).agg(
         F.count(F.lit(1)).alias("sales"), q.alias("_q")
@@ -293,7 +279,7 @@ def approx_revenue_percentiles_by_region(mart: Mart, accuracy: int = 10_000) ->
 
 
 def revenue_anomaly_flags(
-    mart: Mart, history_days: int = 28, min_history: int = 14, threshold: float = 3.0
+    mart: Mart | LandedSales, history_days: int = 28, min_history: int = 14, threshold: float = 3.0
 ) -> DataFrame:
     """Flag region-days whose revenue departs from the region's recent normal.
 
@@ -303,7 +289,7 @@ def revenue_anomaly_flags(
     z-score exceeds ``threshold`` in either direction.  The window runs over
     daily totals (regions x days), never over sales.
     """
-    f = mart.fact.join(mart.dim_region, "region_key")
+    f = mart.sales("region")
     daily = f.groupBy("region_name", F.to_date("date").alias("day")).agg(
         F.sum("revenue_usd").alias("revenue"), F.count(F.lit(1)).alias("sales")
     )
@@ -327,7 +313,7 @@ def revenue_anomaly_flags(
 
 
 def dashboard_kpis(
-    mart: Mart,
+    mart: Mart | LandedSales,
     ingestion_log: DataFrame,
     validation_log: DataFrame,
     as_of: dt.date | str,
@@ -357,13 +343,12 @@ def day_key(value: dt.date | str) -> int:
     return d.year * 10000 + d.month * 100 + d.day
 
 
-
 def _month_index(col: str) -> Column:
     """Months since year 0 of a ``yyyyMM`` integer."""
     return (F.col(col) / 100).cast("int") * 12 + F.col(col) % 100
 
 
-def customer_cohort_retention(mart: Mart) -> DataFrame:
+def customer_cohort_retention(mart: Mart | LandedSales) -> DataFrame:
     """Customers by first-purchase month, and how many buy again each month after.
 
     Activity is folded to one row per (customer, month) before anything else,
@@ -371,7 +356,7 @@ def customer_cohort_retention(mart: Mart) -> DataFrame:
     each customer is its earliest such month.  ``months_since`` 0 is the
     cohort month itself.
     """
-    f = mart.fact.join(mart.dim_customer.select("customer_key", "customer_id"), "customer_key")
+    f = mart.sales("customer")
     month = (F.col("date_key") / 100).cast("int")
     active = f.groupBy("customer_id", month.alias("ym")).agg(F.sum("revenue_usd").alias("revenue"))
     cohort = active.groupBy("customer_id").agg(F.min("ym").alias("cohort_ym"))

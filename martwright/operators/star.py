@@ -166,6 +166,14 @@ def date_members(valid: DataFrame) -> DataFrame:
 # --- the mart ----------------------------------------------------------------
 
 
+# What a report reads of each dimension besides its key.
+DIMENSION_NAMES = {
+    "region": ["region_name"],
+    "product": ["product_sku", "category"],
+    "customer": ["customer_id", "segment"],
+}
+
+
 @dataclass(frozen=True)
 class Mart:
     """The five star-schema tables as DataFrames."""
@@ -185,6 +193,48 @@ class Mart:
             "dim_date": self.dim_date,
         }
 
+    def sales(self, *dimensions: str, how: str = "inner") -> DataFrame:
+        """The fact with the names of ``dimensions`` (region, product, customer).
+
+        Inner joins drop sales whose key is NULL; left joins keep them.
+        """
+        rows = self.fact
+        for d in dimensions:
+            names = getattr(self, f"dim_{d}").select(f"{d}_key", *DIMENSION_NAMES[d])
+            rows = rows.join(names, f"{d}_key", how)
+        return rows
+
+
+@dataclass(frozen=True)
+class LandedSales:
+    """The fact of landed batches for reports that need no stored mart.
+
+    Each ``*_key`` column holds the natural key itself, so names need no lookup
+    and a report costs one scan and one aggregation by id.
+    """
+
+    fact: DataFrame
+
+    def sales(self, *dimensions: str, how: str = "inner") -> DataFrame:
+        """The same rows and names as :meth:`Mart.sales`."""
+        names = {
+            "region": {"region_name": F.col("region_key")},
+            "product": {"product_sku": F.col("product_key"), "category": F.lit(PRODUCT_DEFAULTS["category"])},
+            "customer": {"customer_id": F.col("customer_key"), "segment": F.lit(CUSTOMER_SEGMENT)},
+        }
+        rows = self.fact
+        for d in dimensions:
+            known = F.col(f"{d}_key").isNotNull()
+            rows = rows.where(known) if how == "inner" else rows
+            rows = rows.withColumns({name: F.when(known, value) for name, value in names[d].items()})
+        return rows
+
+
+def landed_sales(raw: DataFrame) -> LandedSales:
+    """The sales that a load of every landed batch would store (lazy)."""
+    keys = {"region": "region_key", "product_sku": "product_key", "customer_id": "customer_key"}
+    return LandedSales(fact_rows(valid_transactions(raw)).withColumnsRenamed(keys))
+
 
 def empty_mart(spark: SparkSession) -> Mart:
     """A mart with no rows, the starting point of the first load."""
@@ -235,15 +285,12 @@ def keyed_fact(rows: DataFrame, mart_dims: Mart) -> DataFrame:
 
     Left joins keep every fact row.  Dimension sizes are data-dependent, so
     no broadcast is forced: AQE turns a join into a broadcast once the
-    measured size of a dimension is under the threshold.
+    measured size of a dimension is under the threshold, and otherwise splits
+    the partition of a dominant customer or product over several tasks.
     """
-    # Each lookup is written as an aggregate on the natural key (a no-op, as
-    # natural keys are unique in a dimension).  That makes the uniqueness
-    # visible to Catalyst, which then drops the lookup from any query that
-    # never reads its surrogate key, and with it the dimension's build.
-    r = mart_dims.dim_region.groupBy(F.col("region_name").alias("region")).agg(F.max("region_key").alias("region_key"))
-    p = mart_dims.dim_product.groupBy("product_sku").agg(F.max("product_key").alias("product_key"))
-    c = mart_dims.dim_customer.groupBy("customer_id").agg(F.max("customer_key").alias("customer_key"))
+    r = mart_dims.dim_region.select(F.col("region_name").alias("region"), "region_key")
+    p = mart_dims.dim_product.select("product_sku", "product_key")
+    c = mart_dims.dim_customer.select("customer_id", "customer_key")
     joined = rows.join(c, "customer_id", "left").join(p, "product_sku", "left").join(r, "region", "left")
     return joined.select(*schemas.FACT_TRANSACTIONS.fieldNames())
 

@@ -1,52 +1,52 @@
 """The mart's four reporting views.
 
-All joins are inner equi-joins from the fact to a dimension, so fact rows
-with a NULL surrogate key drop out of the views that join that dimension.  The
-date dimension holds one row per calendar day, a size set by the calendar
-rather than by the data volume, so it is broadcast.  Other dimensions grow
-with the data and are left to AQE, which broadcasts them only after measuring
-them.
+Sales with a NULL region, product or customer drop out of the views that name
+it.  Calendar columns come from the fact's ``date_key``, which saves a join with
+the date dimension.  Other dimensions grow with the data and are left to AQE,
+which broadcasts them only after measuring them.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from martwright.operators.star import Mart
+from martwright.operators.star import LandedSales, Mart
 
 
-def dates(mart: Mart) -> DataFrame:
-    """The date dimension, hinted for broadcast (bounded by the calendar)."""
-    return F.broadcast(mart.dim_date)
+def year_month() -> list[Column]:
+    """Calendar year and month decoded from the ``yyyyMMdd`` key."""
+    return [
+        (F.col("date_key") / 10000).cast("int").alias("year"),
+        ((F.col("date_key") / 100).cast("int") % 100).cast("int").alias("month"),
+    ]
 
 
-def monthly_revenue_by_region(mart: Mart) -> DataFrame:
+def monthly_revenue_by_region(mart: Mart | LandedSales) -> DataFrame:
     """Revenue and units by calendar month and region name."""
-    f = mart.fact.join(dates(mart), "date_key").join(mart.dim_region, "region_key")
-    return f.groupBy("year", "month", "region_name").agg(
+    return mart.sales("region").groupBy(*year_month(), "region_name").agg(
         F.sum("revenue_usd").alias("total_revenue"),
         F.sum("units_sold").cast("bigint").alias("total_units"),
     )
 
 
-def top_products_by_quarter(mart: Mart) -> DataFrame:
+def top_products_by_quarter(mart: Mart | LandedSales) -> DataFrame:
     """Revenue of every product per calendar quarter; unranked, as the view is."""
-    f = mart.fact.join(dates(mart), "date_key").join(mart.dim_product, "product_key")
-    return f.groupBy("year", "quarter", "product_sku", "category").agg(
+    year, month = year_month()
+    quarter = F.ceil(month / 3).cast("int").alias("quarter")
+    return mart.sales("product").groupBy(year, quarter, "product_sku", "category").agg(
         F.sum("revenue_usd").alias("total_revenue")
     )
 
 
-def customer_lifetime_value_summary(mart: Mart) -> DataFrame:
+def customer_lifetime_value_summary(mart: Mart | LandedSales) -> DataFrame:
     """First and latest purchase day, orders and lifetime revenue per customer.
 
     The fact holds one row per transaction_id by construction, so counting
     rows equals counting distinct ids and avoids a distinct aggregation.
     """
-    f = mart.fact.join(mart.dim_customer, "customer_key")
     day = F.to_date("date")
-    return f.groupBy("customer_id", "segment").agg(
+    return mart.sales("customer").groupBy("customer_id", "segment").agg(
         F.min(day).alias("first_purchase_date"),
         F.max(day).alias("latest_purchase_date"),
         F.count("transaction_id").alias("total_orders"),
@@ -54,10 +54,9 @@ def customer_lifetime_value_summary(mart: Mart) -> DataFrame:
     )
 
 
-def rep_performance_scorecard(mart: Mart) -> DataFrame:
+def rep_performance_scorecard(mart: Mart | LandedSales) -> DataFrame:
     """Deals, revenue and units per sales rep and region."""
-    f = mart.fact.join(mart.dim_region, "region_key")
-    return f.groupBy("rep_id", "region_name").agg(
+    return mart.sales("region").groupBy("rep_id", "region_name").agg(
         F.count(F.lit(1)).alias("deals_closed"),
         F.sum("revenue_usd").alias("total_revenue"),
         F.sum("units_sold").cast("bigint").alias("total_units"),

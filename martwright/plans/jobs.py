@@ -3,20 +3,22 @@
 Each function takes a session and the folder holding the landed Parquet
 tables (``raw_transactions``, ``quote_payloads``, ``indicator_pages``,
 ``ingestion_log``, ``validation_log``, ``check_sql``) and returns a
-``DataFrame``.  Reports over the mart build it from the landed transactions
-with the one-pass load, so they always reflect every landed batch.  Default
+``DataFrame``.  Reports read the sales that a load of all landed transactions
+would store, in one pass and without surrogate keys, so they always reflect
+every landed batch.  Default
 parameters are those of the standard reporting page.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import functools
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martwright import schemas
-from martwright.operators import monitoring, profiling, quality, reports, star, views
+from martwright.operators import keys, monitoring, profiling, quality, reports, star, views
 from martwright.plans import pipeline
 from martwright.session import scratch_path
 from martwright.sources import feeds
@@ -34,6 +36,10 @@ def _raw(spark: SparkSession, base: str) -> DataFrame:
     return landed_transactions(spark, table_path(base, "raw_transactions"))
 
 
+def _sales(spark: SparkSession, base: str) -> star.LandedSales:
+    return star.landed_sales(_raw(spark, base))
+
+
 def _mart(spark: SparkSession, base: str) -> star.Mart:
     return star.build_mart(_raw(spark, base))
 
@@ -214,7 +220,7 @@ def data_quality_score(spark: SparkSession, base: str) -> DataFrame:
 
 def dashboard_kpis(spark: SparkSession, base: str) -> DataFrame:
     return reports.dashboard_kpis(
-        _mart(spark, base), _ingestion_log(spark, base), _validation_log(spark, base), REPORT_DAY
+        _sales(spark, base), _ingestion_log(spark, base), _validation_log(spark, base), REPORT_DAY
     )
 
 
@@ -256,40 +262,34 @@ def dim_date_members(spark: SparkSession, base: str) -> DataFrame:
 def assign_surrogate_keys(spark: SparkSession, base: str) -> DataFrame:
     """Keys of the three keyed dimensions with the batch that introduced each."""
     valid = star.valid_transactions(_raw(spark, base))
-    dims = star.new_dimensions(None, valid)
-    firsts = {
-        "region": star.region_members(valid).select(F.col("region_name").alias("natural_key"), "first_batch_at"),
-        "product": star.product_members(valid).select(F.col("product_sku").alias("natural_key"), "first_batch_at"),
-        "customer": star.customer_members(valid).select(F.col("customer_id").alias("natural_key"), "first_batch_at"),
-    }
-    keyed = {
-        "region": dims.dim_region.select(F.col("region_name").alias("natural_key"), F.col("region_key").alias("surrogate_key")),
-        "product": dims.dim_product.select(F.col("product_sku").alias("natural_key"), F.col("product_key").alias("surrogate_key")),
-        "customer": dims.dim_customer.select(F.col("customer_id").alias("natural_key"), F.col("customer_key").alias("surrogate_key")),
+    members = {
+        "region": star.region_members(valid).withColumnRenamed("region_name", "natural_key"),
+        "product": star.product_members(valid).withColumnRenamed("product_sku", "natural_key"),
+        "customer": star.customer_members(valid).withColumnRenamed("customer_id", "natural_key"),
     }
-    out = None
-    for name in ("region", "product", "customer"):
-        part = keyed[name].join(firsts[name], "natural_key").select(
+    keyed = [
+        keys.assign_surrogate_keys(found, "natural_key", "surrogate_key").select(
             F.lit(name).alias("dimension"), "natural_key", "first_batch_at", "surrogate_key"
         )
-        out = part if out is None else out.unionByName(part)
-    return out
+        for name, found in members.items()
+    ]
+    return functools.reduce(DataFrame.unionByName, keyed)
 
 
 def monthly_revenue_by_region(spark: SparkSession, base: str) -> DataFrame:
-    return views.monthly_revenue_by_region(_mart(spark, base))
+    return views.monthly_revenue_by_region(_sales(spark, base))
 
 
 def top_products_by_quarter(spark: SparkSession, base: str) -> DataFrame:
-    return views.top_products_by_quarter(_mart(spark, base))
+    return views.top_products_by_quarter(_sales(spark, base))
 
 
 def customer_lifetime_value_summary(spark: SparkSession, base: str) -> DataFrame:
-    return views.customer_lifetime_value_summary(_mart(spark, base))
+    return views.customer_lifetime_value_summary(_sales(spark, base))
 
 
 def rep_performance_scorecard(spark: SparkSession, base: str) -> DataFrame:
-    return views.rep_performance_scorecard(_mart(spark, base))
+    return views.rep_performance_scorecard(_sales(spark, base))
 
 
 def region_options(spark: SparkSession, base: str) -> DataFrame:
@@ -301,7 +301,7 @@ def category_options(spark: SparkSession, base: str) -> DataFrame:
 
 
 def channel_options(spark: SparkSession, base: str) -> DataFrame:
-    return reports.channel_options(_mart(spark, base))
+    return reports.channel_options(_sales(spark, base))
 
 
 def date_bounds(spark: SparkSession, base: str) -> DataFrame:
@@ -310,40 +310,40 @@ def date_bounds(spark: SparkSession, base: str) -> DataFrame:
 
 def slice_sales(spark: SparkSession, base: str) -> DataFrame:
     return reports.slice_sales(
-        _mart(spark, base), "2022-01-01", "2022-12-31", ["EMEA", "APAC"], ["General"], ["Web", "Store"]
+        _sales(spark, base), "2022-01-01", "2022-12-31", ["EMEA", "APAC"], ["General"], ["Web", "Store"]
     )
 
 
 def latest_months_revenue(spark: SparkSession, base: str) -> DataFrame:
-    return reports.latest_months_revenue(_mart(spark, base), None, 2)
+    return reports.latest_months_revenue(_sales(spark, base), None, 2)
 
 
 def revenue_mom(spark: SparkSession, base: str) -> DataFrame:
-    return reports.revenue_mom(_mart(spark, base), None)
+    return reports.revenue_mom(_sales(spark, base), None)
 
 
 def revenue_mom_by_region(spark: SparkSession, base: str) -> DataFrame:
-    return reports.revenue_mom_by_region(_mart(spark, base))
+    return reports.revenue_mom_by_region(_sales(spark, base))
 
 
 def revenue_trend(spark: SparkSession, base: str) -> DataFrame:
-    return reports.revenue_trend(_mart(spark, base), YEAR_START, YEAR_END, ["NORAM", "EMEA"])
+    return reports.revenue_trend(_sales(spark, base), YEAR_START, YEAR_END, ["NORAM", "EMEA"])
 
 
 def top_products(spark: SparkSession, base: str) -> DataFrame:
-    return reports.top_products(_mart(spark, base), YEAR_START, YEAR_END, 10)
+    return reports.top_products(_sales(spark, base), YEAR_START, YEAR_END, 10)
 
 
 def revenue_by_region_channel(spark: SparkSession, base: str) -> DataFrame:
-    return reports.revenue_by_region_channel(_mart(spark, base), None, None)
+    return reports.revenue_by_region_channel(_sales(spark, base), None, None)
 
 
 def region_channel_matrix(spark: SparkSession, base: str) -> DataFrame:
-    return reports.region_channel_matrix(_mart(spark, base), None, STANDARD_CHANNELS)
+    return reports.region_channel_matrix(_sales(spark, base), None, STANDARD_CHANNELS)
 
 
 def rep_units_vs_revenue(spark: SparkSession, base: str) -> DataFrame:
-    return reports.rep_units_vs_revenue(_mart(spark, base), None)
+    return reports.rep_units_vs_revenue(_sales(spark, base), None)
 
 
 def acquisition_funnel(spark: SparkSession, base: str) -> DataFrame:
@@ -351,35 +351,35 @@ def acquisition_funnel(spark: SparkSession, base: str) -> DataFrame:
 
 
 def top_customers_by_revenue(spark: SparkSession, base: str) -> DataFrame:
-    return reports.top_customers_by_revenue(_mart(spark, base), 20)
+    return reports.top_customers_by_revenue(_sales(spark, base), 20)
 
 
 def top_reps_by_region(spark: SparkSession, base: str) -> DataFrame:
-    return reports.top_reps_by_region(_mart(spark, base), 3)
+    return reports.top_reps_by_region(_sales(spark, base), 3)
 
 
 def top_products_per_quarter(spark: SparkSession, base: str) -> DataFrame:
-    return reports.top_products_per_quarter(_mart(spark, base), 5)
+    return reports.top_products_per_quarter(_sales(spark, base), 5)
 
 
 def monthly_channel_mix(spark: SparkSession, base: str) -> DataFrame:
-    return reports.monthly_channel_mix(_mart(spark, base))
+    return reports.monthly_channel_mix(_sales(spark, base))
 
 
 def customer_cohort_retention(spark: SparkSession, base: str) -> DataFrame:
-    return reports.customer_cohort_retention(_mart(spark, base))
+    return reports.customer_cohort_retention(_sales(spark, base))
 
 
 def approx_distinct_customers_by_month(spark: SparkSession, base: str) -> DataFrame:
-    return reports.approx_distinct_customers_by_month(_mart(spark, base))
+    return reports.approx_distinct_customers_by_month(_sales(spark, base))
 
 
 def approx_revenue_percentiles_by_region(spark: SparkSession, base: str) -> DataFrame:
-    return reports.approx_revenue_percentiles_by_region(_mart(spark, base))
+    return reports.approx_revenue_percentiles_by_region(_sales(spark, base))
 
 
 def revenue_anomaly_flags(spark: SparkSession, base: str) -> DataFrame:
-    return reports.revenue_anomaly_flags(_mart(spark, base))
+    return reports.revenue_anomaly_flags(_sales(spark, base))
 
 
 # --- pipeline runs -----------------------------------------------------------------------

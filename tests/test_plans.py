@@ -1,10 +1,14 @@
 """Physical plans: filters reach the scan, no Python in the report paths,
 no cartesian products."""
 
+import datetime as dt
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
+from martwright import schemas
+from martwright.operators import star
 from martwright.plans import jobs
 
 REPORTS = [
@@ -30,9 +34,56 @@ def test_validity_filter_is_pushed_to_the_scan(spark, data_dir):
 
 
 def test_date_range_prunes_on_the_fact_key(spark, data_dir):
-    from martwright.operators import reports, star
+    from martwright.operators import reports
     from martwright.sources.tables import landed_transactions, table_path
 
     mart = star.build_mart(landed_transactions(spark, table_path(os.path.join(data_dir, "sf0.001"), "raw_transactions")))
     plan = reports.top_products(mart, "2023-01-01", "2023-12-31")._jdf.queryExecution().optimizedPlan().toString()
     assert "20230101" in plan and "20231231" in plan
+
+
+@pytest.mark.parametrize("name", ["monthly_revenue_by_region", "top_products_by_quarter", "customer_lifetime_value_summary", "revenue_mom", "slice_sales"])
+def test_reports_scan_the_feed_once_and_join_nothing(spark, data_dir, name):
+    plan = getattr(jobs, name)(spark, os.path.join(data_dir, "sf0.001"))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Relation [") == 1 and "Join" not in plan
+
+
+def test_a_single_check_reads_its_own_column(spark, data_dir):
+    plan = _plan(jobs.invalid_revenue_range(spark, os.path.join(data_dir, "sf0.001")))
+    assert "ReadSchema: struct<revenue_usd:double>" in plan
+
+
+def test_a_dominant_customer_is_split_over_tasks(spark):
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5",
+    }
+    day = F.lit(dt.datetime(2024, 3, 1)).cast("timestamp_ntz")
+    made = {
+        "transaction_id": F.col("id").cast("string"),
+        "date": day,
+        "customer_id": F.when(F.col("id") % 10 < 8, "walk-in").otherwise(F.col("id").cast("string")),
+        "product_sku": F.concat(F.lit("sku"), F.col("id") % 100),
+        "revenue_usd": F.lit(5.0),
+        "ingested_at": day,
+    }
+    columns = [made.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in schemas.RAW_TRANSACTIONS.fields]
+    valid = spark.range(0, 40_000, 1, 8).select(*columns)
+    members = valid.where("customer_id <> 'walk-in' or transaction_id = '0'").select("customer_id").withColumn("customer_key", F.xxhash64("customer_id"))
+    regions = spark.createDataFrame([], schemas.DIM_REGION)
+    products = spark.createDataFrame([], schemas.DIM_PRODUCT)
+    before = {name: spark.conf.get(name, None) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        fact = star.keyed_fact(star.fact_rows(valid), star.Mart(None, regions, products, members, None))
+        assert fact.where("customer_key is not null").count() == 40_000
+        fact = fact.select("transaction_id", "customer_key")
+        fact.collect()
+        assert "skew=true" in _plan(fact)
+    finally:
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
