@@ -8,11 +8,12 @@ take one Spark job per batch.  The load is expressed as a merge instead:
 * Within a batch an id's representative is its greatest valid row by
   ``REPRESENTATIVE_FIELDS`` (NULLs lowest), i.e. ``max(struct(...))``.
 * Across batches the fact keeps the attributes of the id's *first* batch and
-  the measures of its *last*: ``min`` and ``max`` of ``struct(batch, rep)``.
+  the measures of its *last*: ``max`` of ``struct(age of batch, rep)`` and of
+  ``struct(batch, rep)``.
 
 Both are aggregates, so any number of batches loads in one pass, and merging
 a new delta into a stored fact (``merge_fact``) is commutative and idempotent:
-reloading a batch changes nothing.  Partial aggregation on ``(id, batch)``
+reloading a batch changes nothing.  Partial aggregation on the id
 collapses repeated rows before the shuffle, which keeps a hot id cheap.
 """
 
@@ -20,7 +21,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martwright import schemas
@@ -40,6 +41,9 @@ REGION_DEFAULTS = {"country": "Unknown", "territory": "Unknown"}
 PRODUCT_DEFAULTS = {"category": "General", "subcategory": "General", "unit_cost": 10.0}
 CUSTOMER_SEGMENT = "Standard"
 
+# Any fixed time; ages of batches are counted back from it.
+AGE_ZERO = "2000-01-01 00:00:00"
+
 
 def valid_transactions(raw: DataFrame) -> DataFrame:
     """Rows that may load: id and date present, 0 < revenue < 1,000,000.
@@ -65,16 +69,21 @@ def batch_representatives(valid: DataFrame, batch_col: str = BATCH) -> DataFrame
     return valid.groupBy("transaction_id", batch_col).agg(F.max(representative()).alias("rep"))
 
 
+def _before_zero(col: str) -> Column:
+    """Turn a landing time into its age, the greatest for the first batch, and back."""
+    return F.lit(AGE_ZERO).cast("timestamp_ntz") - F.col(col)
+
+
 def fact_rows(valid: DataFrame, batch_col: str = BATCH) -> DataFrame:
     """The loaded fact with natural keys, for any number of landing batches.
 
     Attributes come from the representative of the id's first batch, measures
-    from its last.  Adds ``first_batch_at``, ``last_batch_at`` and ``batches``.
+    from its last.  Adds ``first_batch_at`` and ``last_batch_at``.  Both are
+    greatest rows, so one aggregation and one shuffle by id find them.
     """
-    reps = batch_representatives(valid, batch_col)
-    tagged = F.struct(F.col(batch_col).alias("at"), F.col("rep"))
-    per_id = reps.groupBy("transaction_id").agg(
-        F.min(tagged).alias("first"), F.max(tagged).alias("last"), F.count(F.lit(1)).alias("batches")
+    per_id = valid.groupBy("transaction_id").agg(
+        F.max(F.struct(_before_zero(batch_col).alias("age"), representative().alias("rep"))).alias("first"),
+        F.max(F.struct(F.col(batch_col).alias("at"), "date", "revenue_usd", "units_sold")).alias("last"),
     )
     first = {c: F.col(f"first.rep.{c}") for c in REPRESENTATIVE_FIELDS}
     return per_id.select(
@@ -84,13 +93,12 @@ def fact_rows(valid: DataFrame, batch_col: str = BATCH) -> DataFrame:
         first["customer_id"].alias("customer_id"),
         first["product_sku"].alias("product_sku"),
         first["region"].alias("region"),
-        F.col("last.rep.revenue_usd").alias("revenue_usd"),
-        F.col("last.rep.units_sold").alias("units_sold"),
+        F.col("last.revenue_usd").alias("revenue_usd"),
+        F.col("last.units_sold").alias("units_sold"),
         first["channel"].alias("channel"),
         first["rep_id"].alias("rep_id"),
-        F.col("first.at").alias("first_batch_at"),
+        _before_zero("first.age").alias("first_batch_at"),
         F.col("last.at").alias("last_batch_at"),
-        "batches",
     )
 
 
@@ -132,21 +140,15 @@ def customer_members(valid: DataFrame, batch_col: str = BATCH) -> DataFrame:
     In that batch, region and acquisition channel are the greatest non-NULL
     values among the customer's valid rows, each on its own (they may come
     from different rows).  The walk-in account is one hot key; partial
-    aggregation on (customer, batch) folds it before the shuffle.
+    aggregation folds it before the shuffle.
     """
-    per_batch = (
-        valid.where(F.col("customer_id").isNotNull())
-        .groupBy("customer_id", batch_col)
-        .agg(F.max("region").alias("region"), F.max("channel").alias("channel"))
-    )
-    first = per_batch.groupBy("customer_id").agg(
-        F.min(F.struct(F.col(batch_col).alias("at"), "region", "channel")).alias("f")
-    )
+    of_first = lambda c: F.max(F.struct(_before_zero(batch_col).alias("age"), c)).alias(f"of_{c}")
+    first = valid.where(F.col("customer_id").isNotNull()).groupBy("customer_id").agg(of_first("region"), of_first("channel"))
     return first.select(
         "customer_id",
-        F.col("f.region").alias("region"),
-        F.col("f.channel").alias("acquisition_channel"),
-        F.col("f.at").alias("first_batch_at"),
+        F.col("of_region.region").alias("region"),
+        F.col("of_channel.channel").alias("acquisition_channel"),
+        _before_zero("of_region.age").alias("first_batch_at"),
     )
 
 
