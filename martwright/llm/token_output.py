@@ -13,8 +13,9 @@ from __future__ import annotations
 
 import os
 import re
+import struct
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -27,7 +28,7 @@ from pyspark.sql.window import Window
 END_ID = 0
 #: A block is closed once it has this many ids.
 BLOCK_IDS = 1_000_000
-#: Encoded pieces that a Python worker remembers.
+#: Encoded pieces that a Python worker remembers in each of two generations.
 KNOWN_PIECES = 400_000
 SELECT_STEP = 256
 
@@ -77,41 +78,71 @@ class EliasFano:
         return (ones - np.arange(self.n) << self.low_bits) + (bits.astype(np.int64) << np.arange(self.low_bits)).sum(axis=1)
 
 
+class Remembered(dict):
+    """Values of a function by argument: the latest ``most``, and of those before them the ones still in use."""
+
+    def __init__(self, function: Callable[[str], bytes], most: int):
+        super().__init__()
+        self.function, self.most, self.older = function, most, {}
+
+    def __missing__(self, key: str) -> bytes:
+        if len(self) >= self.most:
+            self.older = dict(self)
+            self.clear()
+        value = self.older.get(key)
+        self[key] = value = self.function(key) if value is None else value
+        return value
+
+
 class TextEncoder:
-    """Encodes texts with a byte-level tokenizer file, remembering frequent pieces.
+    """Encodes texts with a byte-level BPE tokenizer file, remembering pieces.
 
-    The tokenizer never merges across the start of a run of spaces and line
-    breaks, so the pieces between such starts are encoded once and looked up
-    afterwards.  Texts with other white space or with special tokens are
-    encoded whole.
+    No token spans the start of a run of white space, or the last space of a
+    run and what comes before it.  Texts are cut there, and every piece is
+    encoded once and looked up afterwards.  A piece that is a word and its
+    punctuation goes straight to the tokenizer's merges, any other through the
+    whole tokenizer.  Texts with special tokens are encoded whole.
     """
 
-    pieces = re.compile(r"[ \n]*[^ \n]+|[ \n]+")
-    other_space = re.compile(r"[^\S \n]")
+    cuts = re.compile(r" (?=\S)|(?<=\S)(?=\n)")
+    double_space = re.compile(r"\s\s")
+    #: Letters of Latin script between an optional line break and marks other than the apostrophe, which can belong to the word.
+    plain = re.compile(r"(\n?)([A-Za-z\u00C0-\u00D6\u00D8-\u00F6\u00F8-\u024F]+)([!-&(-/:-@\[-`{-~]*)")
+    #: Byte-level vocabularies write bytes without a printable Latin-1 character as those from U+0100 on.
+    byte_names = dict(enumerate(range(256))) | {byte: 256 + i for i, byte in enumerate([*range(33), *range(127, 161), 173])}
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, known_pieces: int = KNOWN_PIECES):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
+        self.model = self.tokenizer.model
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
-        self.known: dict[str, bytes] = {}
+        self.known = Remembered(self._piece, known_pieces)
+        self.words = Remembered(self._merged, known_pieces)
+
+    def _library(self, text: str) -> bytes:
+        ids = self.tokenizer.encode(text, add_special_tokens=False).ids
+        return struct.pack(f"<{len(ids)}I", *ids)
+
+    def _merged(self, word: str) -> bytes:
+        ids = [t.id for t in self.model.tokenize(word.encode().decode("latin-1").translate(self.byte_names))]
+        return struct.pack(f"<{len(ids)}I", *ids)
 
-    def _library(self, texts: list[str]) -> list[bytes]:
-        return [np.array(e.ids, dtype="<u4").tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+    def _piece(self, piece: str) -> bytes:
+        """The ids of a piece, which had a space before it unless it starts with a line break."""
+        if found := self.plain.fullmatch(piece):
+            line, word, marks = found.groups()
+            start = self.words[line] + self.words[word] if line else self.words[" " + word]
+            return start + self.words[marks] if marks else start
+        return self._library(piece if piece.startswith("\n") else " " + piece)
 
     def encode(self, text: str) -> bytes:
         """The ids of ``text`` as little-endian unsigned 32-bit integers."""
-        if self.other_space.search(text) or any(s in text for s in self.special):
-            return self._library([text])[0]
-        pieces = self.pieces.findall(text)
-        new = [p for p in set(pieces) if p not in self.known]
-        if new:
-            if len(self.known) + len(new) > KNOWN_PIECES:
-                self.known = {}
-                new = list(set(pieces))
-            self.known.update(zip(new, self._library(new)))
-        return b"".join(map(self.known.__getitem__, pieces))
+        if any(s in text for s in self.special):
+            return self._library(text)
+        first, *pieces = self.cuts.split(text) if self.double_space.search(text) else text.replace("\n", " \n").split(" ")
+        return self._library(first) + b"".join(map(self.known.__getitem__, pieces))
 
 
 @lru_cache(maxsize=1)

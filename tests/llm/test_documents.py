@@ -4,10 +4,13 @@ import hashlib
 import os
 import zlib
 from collections import Counter, defaultdict
+from functools import lru_cache
 
 import numpy as np
 import pytest
 import xxhash
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -171,6 +174,22 @@ def test_token_ids_are_read_back(spark, scratch, monkeypatch):
     assert token_output.read_documents(spark, f"{scratch}/none").count() == 0
 
 
+_TEXT_PARTS = [" ", "  ", "\n", "\n\n", "\t", "\r", "\x1f", "\x85", "\u00a0", "word", "Bar", "é", "×", "ª", "²", "12", ".", ",", "...", "'s", "'", "$", "_x", "中", "😀", "\u0301", "ɏ", "<|endoftext|>", "\0"]
+
+
+@settings(max_examples=1500, deadline=None)
+@given(st.lists(st.sampled_from(_TEXT_PARTS), max_size=12).map("".join))
+def test_remembered_pieces_encode_like_the_library(text):
+    for encoder in _encoders():
+        assert encoder.encode(text) == np.array(encoder.tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
+
+
+@lru_cache
+def _encoders():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    return token_output.TextEncoder(path), token_output.TextEncoder(path, known_pieces=3)
+
+
 @pytest.mark.parametrize("values", [[], [0], [5, 5, 5], list(range(0, 90_000, 7)), [1, 2, 10**9]])
 def test_elias_fano_returns_every_value(values):
     packed = token_output.EliasFano.encode(np.array(values, dtype=np.int64))
