@@ -19,6 +19,7 @@ from __future__ import annotations
 import datetime as dt
 import logging
 import uuid
+from collections.abc import Callable
 
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
@@ -33,9 +34,9 @@ from martwright.operators import quality
 from martwright.operators.profiling import batch_volume_alerts
 from martwright.operators.star import Mart, new_dimensions, new_fact, valid_transactions
 from martwright.sources import feeds
-from martwright.sources.tables import conform_transactions
+from martwright.sources.tables import conform_to_schema, conform_transactions
 from martwright.session import checkpoint_root
-from martwright.sources.warehouse import Warehouse
+from martwright.sources.warehouse import PUBLISHED_LOGS, Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -63,6 +64,14 @@ QUARANTINE_SCHEMA = struct(*[(f.name, f.dataType) for f in schemas.RAW_TRANSACTI
 
 LOADED_SCHEMA = struct(("batch_at", TIMESTAMP_NTZ))
 REPORT_SCHEMA = struct(("run_id", STRING), ("batch_at", TIMESTAMP_NTZ), ("rows_landed", BIGINT), ("valid_rows", BIGINT), ("new_ids", BIGINT), ("fact_rows", BIGINT))
+#: Logs that a load publishes together with the mart.
+LOG_SCHEMAS = {
+    INGESTION_LOG: schemas.INGESTION_LOG,
+    VALIDATION_LOG: schemas.VALIDATION_LOG,
+    AUDIT_LOG: schemas.AUDIT_LOG,
+    LOAD_REPORT: REPORT_SCHEMA,
+    VOLUME_ALERTS: struct(("batch_at", TIMESTAMP_NTZ), ("rows_landed", BIGINT), ("shortfall", BIGINT)),
+}
 FACT = "fact_transactions"
 DIMENSIONS = ("dim_region", "dim_product", "dim_customer", "dim_date")
 MART_SCHEMAS = {
@@ -94,15 +103,20 @@ def transaction_landing_log(landed: DataFrame) -> DataFrame:
     )
 
 
+def stage_latest_batch(wh: Warehouse, landed: DataFrame) -> None:
+    """Replace the staging table by the latest of the landed batches."""
+    staged = conform_transactions(landed)
+    latest = staged.agg(F.max(BATCH).alias(BATCH))
+    wh.replace(STAGING_TABLE, staged.join(latest, BATCH, "left_semi"), note="ingest")
+
+
 def ingest_transaction_batches(wh: Warehouse, landed: DataFrame, expected: int = 5000) -> DataFrame:
     """Land transaction batches: typed staging, volume alerts, one log row each.
 
     Staging is replaced by the batch, so after several batches it holds the
     latest one.  Returns the ingestion-log rows appended.
     """
-    staged = conform_transactions(landed)
-    latest = staged.agg(F.max(BATCH).alias(BATCH))
-    wh.replace(STAGING_TABLE, staged.join(latest, BATCH, "left_semi"), note="ingest")
+    stage_latest_batch(wh, landed)
     wh.append(VOLUME_ALERTS, batch_volume_alerts(landed, expected))
     rows = transaction_landing_log(landed)
     wh.append(INGESTION_LOG, rows, schemas.INGESTION_LOG)
@@ -320,30 +334,42 @@ def audit_rows(report: DataFrame) -> DataFrame:
 
 
 def load_star_schema(
-    wh: Warehouse, landed: DataFrame, run: str | None = None, skip_loaded: bool = True
+    wh: Warehouse,
+    landed: DataFrame,
+    run: str | None = None,
+    skip_loaded: bool = True,
+    logs: Callable[[DataFrame], dict[str, DataFrame]] | None = None,
 ) -> DataFrame | None:
     """Load all pending batches into the mart as one commit.
 
     With ``skip_loaded`` batches that were committed before are left out.  A
     stream turns it off, since one batch may arrive in several micro-batches;
-    merging the same rows again changes nothing.
+    merging the same rows again changes nothing, and a ``run`` that committed
+    before adds no log rows.
 
-    Writes the audit rows first and the mart commit last, so a stop leaves
-    the previous mart current and a restart redoes this step.  Returns the
-    per-batch load report (``None`` when nothing is pending).
+    The load report, the audit rows and what ``logs`` makes of the pending rows
+    (rows by log name) become visible with the mart, so a stop leaves the
+    previous mart and its logs current and a restart redoes this step.  Returns
+    the per-batch load report (``None`` when nothing is pending).
     """
-    run = run or uuid.uuid4().hex[:12]
     # The pending rows feed the report, four dimensions, the fact and the
     # batch list; keep them for the duration of this load instead of reading
     # the landed files once per output.  Spills to disk if it does not fit.
     pending = (pending_rows(wh, landed) if skip_loaded else landed).persist(StorageLevel.MEMORY_AND_DISK)
+    commit = wh.new_commit_id()
     try:
-        return _load_pending(wh, pending, run)
+        return _load_pending(wh, pending, commit, run or commit, commit if skip_loaded else run or commit, logs(pending) if logs else {})
     finally:
         pending.unpersist()
 
 
-def _load_pending(wh: Warehouse, pending: DataFrame, run: str) -> DataFrame | None:
+def _write_logs(wh: Warehouse, commit: str, part: str, logs: dict[str, DataFrame]) -> dict[str, str]:
+    """Write log rows to be published with ``commit``; a part that was published before stays as it is."""
+    names = {f"{PUBLISHED_LOGS}/{name}/part={part}": rows for name, rows in logs.items()}
+    return {name: wh.write_version(name, rows, commit) for name, rows in names.items() if name not in wh.current_locations()}
+
+
+def _load_pending(wh: Warehouse, pending: DataFrame, commit: str, run: str, log_part: str, logs: dict[str, DataFrame]) -> DataFrame | None:
     # Pinned: once this load commits, the same rows are no longer pending, so
     # a lazily recomputed batch list would come back empty.  One row per batch.
     checkpoint_root(wh.spark)
@@ -354,17 +380,14 @@ def _load_pending(wh: Warehouse, pending: DataFrame, run: str) -> DataFrame | No
     base = current.fact.count()
     first_load = base == 0 and current.dim_region.isEmpty() and current.dim_customer.isEmpty()
     report = load_report(current.fact, pending, base).withColumn("run_id", F.lit(run))
-    wh.append(LOAD_REPORT, report, REPORT_SCHEMA)
-    written = wh.read_log(LOAD_REPORT, REPORT_SCHEMA).where(F.col("run_id") == run).join(batches, "batch_at", "left_semi")
-    wh.append(AUDIT_LOG, audit_rows(written), schemas.AUDIT_LOG)
+    report = conform_to_schema(report, REPORT_SCHEMA).checkpoint(eager=True)
+    locations = _write_logs(wh, commit, log_part, {LOAD_REPORT: report, AUDIT_LOG: conform_to_schema(audit_rows(report), schemas.AUDIT_LOG), **logs})
 
     # New dimension members are written first, as a new part of each
     # dimension, and the fact is keyed against the stored members, so no
     # dimension is computed twice.
     valid = valid_transactions(pending)
-    commit = wh.new_commit_id()
     new_members = new_dimensions(None if first_load else current, valid, only_new=True)
-    locations: dict[str, str] = {}
     stored = []
     for name in DIMENSIONS:
         part = f"{name}/part={commit}"
@@ -376,13 +399,11 @@ def _load_pending(wh: Warehouse, pending: DataFrame, run: str) -> DataFrame | No
     part = f"{LOADED_BATCHES}/part={commit}"
     locations[part] = wh.write_version(part, batches, commit)
     wh.publish(commit, locations, note=f"load {run}")
-    return wh.read_log(LOAD_REPORT, REPORT_SCHEMA).where(F.col("run_id") == run).join(
-        batches, "batch_at", "left_semi"
-    ).drop("run_id")
+    return report.drop("run_id")
 
 
 def compact_mart(wh: Warehouse) -> None:
-    """Fold the per-load parts of the dimensions and the loaded-batch set.
+    """Fold the per-load parts of the dimensions, the loaded-batch set and the logs.
 
     A maintenance step to run now and then (for instance weekly); loads keep
     working on either layout.
@@ -390,6 +411,8 @@ def compact_mart(wh: Warehouse) -> None:
     for name in DIMENSIONS:
         wh.compact(name, MART_SCHEMAS[name])
     wh.compact(LOADED_BATCHES, LOADED_SCHEMA)
+    for name, schema in LOG_SCHEMAS.items():
+        wh.compact(f"{PUBLISHED_LOGS}/{name}", schema)
 
 
 def _load_month(ts: str) -> Column:
@@ -439,12 +462,17 @@ def batch_times(landed: DataFrame) -> list[dt.datetime]:
     return [r[0] for r in landed.select(BATCH).distinct().orderBy(BATCH).collect()]
 
 
+def batch_logs(landed: DataFrame) -> dict[str, DataFrame]:
+    """Ingestion log, five standard checks and volume alerts of the landed batches."""
+    logs = {INGESTION_LOG: transaction_landing_log(landed), VALIDATION_LOG: quality.batch_checks(landed), VOLUME_ALERTS: batch_volume_alerts(landed)}
+    return {name: conform_to_schema(rows, LOG_SCHEMAS[name]) for name, rows in logs.items()}
+
+
 def nightly_run(wh: Warehouse, landed: DataFrame, batches_per_commit: int | None = None) -> DataFrame:
     """Ingest, validate and load every pending batch, in landing order.
 
     Each group of ``batches_per_commit`` batches (all pending by default) is
-    one step: staging and ingestion log, validation log, audit log and load
-    report, then the mart commit.  A restart resumes at the first batch not
+    one step: staging, then the mart and all log rows in one commit.  A restart resumes at the first batch not
     committed.  Returns one report row per batch processed by this call.
     """
     run = uuid.uuid4().hex[:12]
@@ -460,7 +488,6 @@ def nightly_run(wh: Warehouse, landed: DataFrame, batches_per_commit: int | None
     for group in groups:
         if group.isEmpty():
             continue
-        ingest_transaction_batches(wh, group)
-        validate_transaction_batches(wh, group)
-        load_star_schema(wh, group, run)
+        stage_latest_batch(wh, group)
+        load_star_schema(wh, group, run, logs=batch_logs)
     return wh.read_log(LOAD_REPORT, REPORT_SCHEMA).where(F.col("run_id") == run).drop("run_id")

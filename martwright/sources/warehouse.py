@@ -5,6 +5,7 @@ Layout under ``root``::
     _commits/                 commit log: one row per (commit, table)
     <table>/v-<commit id>/    one version of a replaced table
     <log table>/              append-only log files
+    published_logs/<log>/     log rows that were committed together with tables
 
 A replaced table is written to a fresh version folder first.  It becomes
 current only when the commit log gains a row naming that folder, written as a
@@ -30,6 +31,8 @@ from martwright.schemas import BIGINT, STRING, TIMESTAMP_NTZ, struct
 from martwright.sources.tables import conform_to_schema
 
 COMMITS = "_commits"
+#: Log rows that become visible together with the tables they report on.
+PUBLISHED_LOGS = "published_logs"
 COMMIT_SCHEMA = struct(("commit_id", STRING), ("seq", BIGINT), ("table_name", STRING), ("location", STRING), ("committed_at", TIMESTAMP_NTZ), ("note", STRING))
 
 
@@ -118,9 +121,12 @@ class Warehouse:
         return [loc for name, loc in sorted(self.current_locations().items()) if name.startswith(prefix + "/") and loc]
 
     def read_log(self, name: str, schema: StructType) -> DataFrame:
-        """All rows of an append-only log (empty if none)."""
-        df = self._read_parquet(self.path(name), schema)
-        return df if df is not None else self.spark.createDataFrame([], schema)
+        """All rows of a log, appended or published with a commit (empty if none)."""
+        appended = self._read_parquet(self.path(name), schema)
+        published = self.part_locations(f"{PUBLISHED_LOGS}/{name}")
+        if appended is None or not published:
+            return self.read_paths(published, schema) if appended is None else appended
+        return appended.unionByName(self.read_paths(published, schema))
 
     # --- writes ------------------------------------------------------------------
 

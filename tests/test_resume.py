@@ -1,6 +1,7 @@
 """A load stopped at any write restarts and ends with the uninterrupted mart."""
 
 import os
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -27,7 +28,14 @@ def uninterrupted(landed):
     return sorted(map(tuple, star.natural_fact(star.build_mart(landed)).collect()))
 
 
-@pytest.mark.parametrize("stop_at", [1, 5, 7])
+def rows_per_batch(wh):
+    """The number of batches with how many ingestion, validation and audit rows each has."""
+    times = {pipeline.INGESTION_LOG: "run_timestamp", pipeline.VALIDATION_LOG: "run_at", pipeline.AUDIT_LOG: "timestamp"}
+    found = [Counter(r[0] for r in wh.read_log(name, pipeline.LOG_SCHEMAS[name]).select(at).collect()) for name, at in times.items()]
+    return {(len(found[0]), *(rows[batch] for rows in found)) for batch in set().union(*found)}
+
+
+@pytest.mark.parametrize("stop_at", [1, 8, 13])
 def test_stop_at_any_write_then_resume(spark, landed, uninterrupted, tmp_path, monkeypatch, stop_at):
     wh = Warehouse(spark, str(tmp_path))
     pipeline.nightly_run(wh, landed, batches_per_commit=10)  # two commits
@@ -63,6 +71,7 @@ def test_stop_at_any_write_then_resume(spark, landed, uninterrupted, tmp_path, m
     monkeypatch.undo()
 
     restarted = Warehouse(spark, str(tmp_path))
+    assert rows_per_batch(restarted) == {(20, 1, 5, 1)}
     pipeline.nightly_run(restarted, everything)
     want = sorted(map(tuple, star.natural_fact(star.build_mart(everything)).collect()))
     got = sorted(map(tuple, star.natural_fact(pipeline.read_mart(restarted)).collect()))
@@ -70,3 +79,4 @@ def test_stop_at_any_write_then_resume(spark, landed, uninterrupted, tmp_path, m
     after = {r.customer_id: r.customer_key for r in pipeline.read_mart(restarted).dim_customer.collect()}
     assert all(after[c] == k for c, k in keys.items())
     assert len(set(after.values())) == len(after)
+    assert rows_per_batch(restarted) == {(40, 1, 5, 1)}

@@ -213,3 +213,12 @@ def test_load_returns_its_report_after_commit(spark, batch_a, scratch):
     rows = report.collect()
     assert [(r.rows_landed, r.valid_rows, r.new_ids, r.fact_rows) for r in rows] == [(13, 6, 6, 6)]
     assert pipeline.load_star_schema(wh, batch_a) is None
+
+
+def test_a_replayed_micro_batch_is_logged_once(spark, batch_a, scratch):
+    wh = Warehouse(spark, scratch)
+    for _ in range(2):
+        pipeline.load_star_schema(wh, batch_a, run="stream-one-0", skip_loaded=False)
+    pipeline.compact_mart(wh)
+    pipeline.load_star_schema(wh, batch_a, run="stream-one-0", skip_loaded=False)
+    assert [r.rows_affected for r in wh.read_log(pipeline.AUDIT_LOG, pipeline.schemas.AUDIT_LOG).collect()] == [6]
