@@ -2,6 +2,7 @@
 
 import hashlib
 import os
+import random
 import zlib
 from collections import Counter, defaultdict
 from functools import lru_cache
@@ -225,3 +226,16 @@ def test_fuzzy_passages_are_found(spark, empty):
     assert [(r["doc_id"], r["source_doc_id"]) for r in found] == [(1, 0)]
     assert found[0]["n_words"] >= 110 and 0.9 < found[0]["similarity"] < 1
     assert chaining.shared_passages(empty).count() == 0
+
+
+@pytest.mark.parametrize("share", [0.1, 0.15, 0.2])
+def test_short_passages_with_many_changed_words_are_found(spark, share):
+    """Passages of 50 to 80 words, their first and last word kept."""
+    rng, texts = random.Random(5), []
+    for i in range(60):
+        passage = [f"w{rng.randrange(5000)}" for _ in range(50 + i % 31)]
+        changed = set(rng.sample(range(1, len(passage) - 1), int(share * len(passage))))
+        for near in (passage, [f"new{j}" if j in changed else w for j, w in enumerate(passage)]):
+            texts.append(" ".join([f"x{rng.randrange(10**6)}" for _ in range(90)] + near + [f"x{rng.randrange(10**6)}" for _ in range(90)]))
+    found = chaining.shared_passages(documents(spark, texts)).collect()
+    assert {(r["doc_id"], r["source_doc_id"]) for r in found} == {(i + 1, i) for i in range(0, 120, 2)}
