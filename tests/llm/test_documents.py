@@ -239,3 +239,12 @@ def test_short_passages_with_many_changed_words_are_found(spark, share):
             texts.append(" ".join([f"x{rng.randrange(10**6)}" for _ in range(90)] + near + [f"x{rng.randrange(10**6)}" for _ in range(90)]))
     found = chaining.shared_passages(documents(spark, texts)).collect()
     assert {(r["doc_id"], r["source_doc_id"]) for r in found} == {(i + 1, i) for i in range(0, 120, 2)}
+
+
+def test_an_exact_passage_is_found_when_others_have_its_parts(spark):
+    """Documents 0, 1, 4 and 5 have half of the passage each, documents 2 and 6 all of it."""
+    w = [f"w{i}" for i in range(60)]
+    other = lambda i: [f"x{i}_{j}" for j in range(70)]
+    parts = [w[:32], w[28:], w, [], w[:32], w[28:], w]
+    found = chaining.shared_passages(documents(spark, [" ".join(other(i) + p + other(-i - 1)) for i, p in enumerate(parts)])).collect()
+    assert [(r["doc_id"], r["source_doc_id"], r["n_words"]) for r in found] == [(6, 2, 60)]
