@@ -248,3 +248,11 @@ def test_an_exact_passage_is_found_when_others_have_its_parts(spark):
     parts = [w[:32], w[28:], w, [], w[:32], w[28:], w]
     found = chaining.shared_passages(documents(spark, [" ".join(other(i) + p + other(-i - 1)) for i, p in enumerate(parts)])).collect()
     assert [(r["doc_id"], r["source_doc_id"], r["n_words"]) for r in found] == [(6, 2, 60)]
+
+
+def test_a_fuzzy_passage_after_a_long_exact_one_is_found(spark):
+    long, short = [f"a{i}" for i in range(1000)], [f"b{i}" for i in range(90)]
+    inserted = [x for i, w in enumerate(short) for x in ([w, "new"] if i % 9 == 8 and i < 89 else [w])]
+    texts = [" ".join(long + [f"{i}x{j}" for j in range(200)] + p) for i, p in enumerate((short, inserted))]
+    found = chaining.shared_passages(documents(spark, texts)).collect()
+    assert sorted(r["n_words"] for r in found) == [99, 1000]
