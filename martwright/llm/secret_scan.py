@@ -18,6 +18,8 @@ from martwright.llm.common import let, words
 
 #: A candidate has this many characters at least, with a letter and a digit among them.
 CANDIDATE = r"(?=[A-Za-z_+/=.-]*[0-9])(?=[0-9_+/=.-]*[A-Za-z])[A-Za-z0-9_+/=.-]{16,}"
+#: The name in a candidate like ``token=value``.
+NAME = r"^[A-Za-z_.-]+=(?=[^=])"
 NEIGHBOURS = 4
 #: Words that names, paths and placeholders are made of.
 DICTIONARY = (
@@ -34,14 +36,24 @@ HARMLESS_WORDS = r"(?i)sha\d*|md5|checksum|digest|commit|revision|uuid|guid|etag
 FINDING = ("candidate", "before", "after")
 
 
-def _place(w: Column, i: Column) -> Column:
-    before = F.when(i > 0, F.array_join(F.slice(w, F.greatest(i - NEIGHBOURS, F.lit(0)) + 1, F.least(i, F.lit(NEIGHBOURS))), " ")).otherwise("")
-    return F.struct(i.alias("word"), F.regexp_extract(F.get(w, i), CANDIDATE, 0).alias("candidate"), before.alias("before"), F.array_join(F.slice(w, i + 2, F.lit(NEIGHBOURS)), " ").alias("after"))
+def _places(w: Column, i: Column) -> Column:
+    """Every candidate of word ``i``; the text between it and the next ones of the same word counts as neighbouring."""
+    joined = lambda *parts: F.concat_ws(" ", *[F.when(p != "", p) for p in parts])
+    earlier = F.when(i > 0, F.array_join(F.slice(w, F.greatest(i - NEIGHBOURS, F.lit(0)) + 1, F.least(i, F.lit(NEIGHBOURS))), " "))
+    later = F.array_join(F.slice(w, i + 2, F.lit(NEIGHBOURS)), " ")
+
+    def place(found: Column, rest: Column, c: Column, j: Column) -> Column:
+        name = F.regexp_extract(c, NAME, 0)
+        before = joined(F.when(j == 0, earlier), F.concat(F.get(rest, j), name))
+        return F.struct(i.alias("word"), c.alias("candidate"), before.alias("before"), joined(F.get(rest, j + 1), F.when(j == F.size(found) - 1, later)).alias("after"))
+
+    parts = F.struct(F.regexp_extract_all(F.get(w, i), F.lit(CANDIDATE), F.lit(0)).alias("found"), F.split(F.get(w, i), CANDIDATE, -1).alias("rest"))
+    return let(parts, lambda p: F.transform(p["found"], lambda c, j: place(p["found"], p["rest"], c, j)))
 
 
 def candidates(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``word`` (its place), ``candidate`` and the words ``before`` and ``after`` it; null texts have none."""
-    places = lambda w: F.transform(F.filter(F.transform(w, lambda x, i: F.when((F.length(x) >= 16) & x.rlike(CANDIDATE), i)), lambda i: i.isNotNull()), lambda i: _place(w, i))
+    """``doc_id``, ``word`` (its place), ``candidate`` and the text ``before`` and ``after`` it; null texts have none."""
+    places = lambda w: F.flatten(F.transform(F.filter(F.transform(w, lambda x, i: F.when((F.length(x) >= 16) & x.rlike(CANDIDATE), i)), lambda i: i.isNotNull()), lambda i: _places(w, i)))
     return docs.select("doc_id", F.inline(let(words(F.col("text")), places)))
 
 
@@ -64,7 +76,7 @@ def features(candidate: Column, before: Column, after: Column) -> Column:
         says(before, SECRET_WORDS),
         says(before, HARMLESS_WORDS),
         says(after, HARMLESS_WORDS),
-        says(before, r"[=:]\s*$"),
+        says(before, r"[=:]\s*[\"']?$"),
     )
 
 

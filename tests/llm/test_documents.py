@@ -256,3 +256,14 @@ def test_a_fuzzy_passage_after_a_long_exact_one_is_found(spark):
     texts = [" ".join(long + [f"{i}x{j}" for j in range(200)] + p) for i, p in enumerate((short, inserted))]
     found = chaining.shared_passages(documents(spark, texts)).collect()
     assert sorted(r["n_words"] for r in found) == [99, 1000]
+
+
+def test_every_candidate_of_a_word_is_seen_with_its_name(spark):
+    """The keys are made up."""
+    one, two = "0a1b2c3d4e5f60718293", "ffeeddccbbaa99887766"
+    texts = [f'x {{"id":"{one}","token":"{two}"}} y', f'password="{one}"', f"https://a.b/?token={one}&c={two}"]
+    found = [(r["doc_id"], r["candidate"], r["before"], r["after"]) for r in secret_scan.candidates(documents(spark, texts)).collect()]
+    assert found == [
+        (0, one, 'x {"id":"', '","token":"'), (0, two, '","token":"', '"} y'), (1, one, 'password="', '"'),
+        (2, f"token={one}", "https://a.b/?token=", "&"), (2, f"c={two}", "&c=", ""),
+    ]
