@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martwright.llm import chaining, decontamination, mixing, quality, sharding, simhash, suffix_dedup, token_output, toxicity
+from martwright.llm import chaining, decontamination, exact_topk, mixing, quality, sharding, simhash, suffix_dedup, token_output, toxicity
 from martwright.llm.common import read_table, saved
 from martwright.session import scratch_path
 
@@ -75,3 +75,9 @@ def without_repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
     """How much of each document is left without strings of 100 bytes that occur earlier, and its digest."""
     found = suffix_dedup.without_repeats(read_table(spark, folder, "documents"))
     return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The twenty best matches, by integer inner product, of every twentieth embedding."""
+    vectors = read_table(spark, folder, "embeddings").select("vec_id", exact_topk.quantized(F.col("embedding")).alias("vector"))
+    return exact_topk.best_matches(vectors, F.col("vec_id") % 20 == 0)
