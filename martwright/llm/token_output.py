@@ -11,6 +11,7 @@ any store that Spark writes to can hold them and a lost task leaves nothing.
 
 from __future__ import annotations
 
+import json
 import os
 import re
 import struct
@@ -29,7 +30,7 @@ END_ID = 0
 #: A block is closed once it has this many ids.
 BLOCK_IDS = 1_000_000
 #: Encoded pieces that a Python worker remembers in each of two generations.
-KNOWN_PIECES = 400_000
+KNOWN_PIECES = 100_000
 SELECT_STEP = 256
 
 _BLOCK = "part int, block int, doc_ids array<long>, n_ids long, ids binary, low_bits int, low binary, high binary, selects binary"
@@ -79,35 +80,50 @@ class EliasFano:
 
 
 class Remembered(dict):
-    """Values of a function by argument: the latest ``most``, and of those before them the ones still in use."""
+    """Values of a function by argument: the latest ``most``, and of those before them the ones still in use.
 
-    def __init__(self, function: Callable[[str], bytes], most: int):
+    Most words of a corpus occur once, so a value is kept from its second use on,
+    which a byte for each hash tells.  A value that ``parts`` can join from others
+    is not kept.
+    """
+
+    def __init__(self, function: Callable[[str], bytes], most: int, parts: Callable[[str], bytes | None] = lambda key: None):
         super().__init__()
-        self.function, self.most, self.older = function, most, {}
+        self.function, self.most, self.parts, self.older = function, most, parts, {}
+        self.used = bytearray(1 << 21)
 
     def __missing__(self, key: str) -> bytes:
+        if (joined := self.parts(key)) is not None:
+            return joined
+        value = self.older.get(key)
+        if value is None:
+            value, place = self.function(key), hash(key)
+            place, mark = place % len(self.used), place >> 40 & 255
+            if self.used[place] != mark:
+                self.used[place] = mark
+                return value
         if len(self) >= self.most:
             self.older = dict(self)
             self.clear()
-        value = self.older.get(key)
-        self[key] = value = self.function(key) if value is None else value
+        self[key] = value
         return value
 
 
 class TextEncoder:
-    """Encodes texts with a byte-level BPE tokenizer file, remembering pieces.
+    """Encodes texts with a tokenizer file, remembering the pieces of byte-level BPE.
 
     No token spans the start of a run of white space, or the last space of a
     run and what comes before it.  Texts are cut there, and every piece is
     encoded once and looked up afterwards.  A piece that is a word and its
     punctuation goes straight to the tokenizer's merges, any other through the
-    whole tokenizer.  Texts with special tokens are encoded whole.
+    whole tokenizer.  Texts with special tokens are encoded whole, and so are all
+    texts where the file describes another kind of tokenizer.
     """
 
     cuts = re.compile(r" (?=\S)|(?<=\S)(?=\n)")
     double_space = re.compile(r"\s\s")
     #: Letters of Latin script between an optional line break and marks other than the apostrophe, which can belong to the word.
-    plain = re.compile(r"(\n?)([A-Za-z\u00C0-\u00D6\u00D8-\u00F6\u00F8-\u024F]+)([!-&(-/:-@\[-`{-~]*)")
+    plain = re.compile(r"(\n?[A-Za-z\u00C0-\u00D6\u00D8-\u00F6\u00F8-\u024F]+)([!-&(-/:-@\[-`{-~]*)")
     #: Byte-level vocabularies write bytes without a printable Latin-1 character as those from U+0100 on.
     byte_names = dict(enumerate(range(256))) | {byte: 256 + i for i, byte in enumerate([*range(33), *range(127, 161), 173])}
 
@@ -117,9 +133,17 @@ class TextEncoder:
 
         self.tokenizer = Tokenizer.from_file(path)
         self.model = self.tokenizer.model
+        self.in_pieces = self._cuts_like_bytes(json.loads(self.tokenizer.to_str()))
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
-        self.known = Remembered(self._piece, known_pieces)
-        self.words = Remembered(self._merged, known_pieces)
+        self.known = Remembered(self._piece, known_pieces, self._with_marks)
+        self.marks = Remembered(self._merged, 10_000)
+
+    @staticmethod
+    def _cuts_like_bytes(file: dict) -> bool:
+        """Whether the tokenizer takes texts as they are and cuts them as ``cuts`` expects."""
+        cut, model = file["pre_tokenizer"] or {}, file["model"]
+        plain_model = model["type"] == "BPE" and not any(model.get(k) for k in ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges"))
+        return plain_model and not file["normalizer"] and cut.get("type") == "ByteLevel" and cut.get("use_regex", True) and not cut["add_prefix_space"]
 
     def _library(self, text: str) -> bytes:
         ids = self.tokenizer.encode(text, add_special_tokens=False).ids
@@ -129,17 +153,20 @@ class TextEncoder:
         ids = [t.id for t in self.model.tokenize(word.encode().decode("latin-1").translate(self.byte_names))]
         return struct.pack(f"<{len(ids)}I", *ids)
 
+    def _with_marks(self, piece: str) -> bytes | None:
+        """The ids of a word and the marks after it, which are known apart."""
+        found = self.plain.fullmatch(piece)
+        return self.known[found[1]] + self.marks[found[2]] if found and found[2] else None
+
     def _piece(self, piece: str) -> bytes:
         """The ids of a piece, which had a space before it unless it starts with a line break."""
-        if found := self.plain.fullmatch(piece):
-            line, word, marks = found.groups()
-            start = self.words[line] + self.words[word] if line else self.words[" " + word]
-            return start + self.words[marks] if marks else start
-        return self._library(piece if piece.startswith("\n") else " " + piece)
+        if not self.plain.fullmatch(piece):
+            return self._library(piece if piece.startswith("\n") else " " + piece)
+        return self.marks["\n"] + self._merged(piece[1:]) if piece.startswith("\n") else self._merged(" " + piece)
 
     def encode(self, text: str) -> bytes:
         """The ids of ``text`` as little-endian unsigned 32-bit integers."""
-        if any(s in text for s in self.special):
+        if not self.in_pieces or any(s in text for s in self.special):
             return self._library(text)
         first, *pieces = self.cuts.split(text) if self.double_space.search(text) else text.replace("\n", " \n").split(" ")
         return self._library(first) + b"".join(map(self.known.__getitem__, pieces))

@@ -161,6 +161,20 @@ def test_a_repeated_row_keeps_its_text(spark):
     assert [r["n_removed"] for r in got] == [0, 0]
 
 
+def test_another_kind_of_tokenizer_encodes_whole_texts():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    encoder = token_output.TextEncoder(path)
+    for text in ("The  Quick\nbrown fox, it's 42!", prose(4, 200), ""):
+        assert encoder.encode(text) == np.array(Tokenizer.from_file(path).encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
+
+
+def test_a_corpus_of_new_words_does_not_fill_the_memory():
+    known = token_output.Remembered(str.encode, most=1000)
+    for i in range(50_000):
+        assert known[f"word{i}"] == f"word{i}".encode() and known["often"] == b"often"
+    assert len(known) + len(known.older) < 2001 and "often" in known
+
+
 def test_token_ids_are_read_back(spark, scratch, monkeypatch):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     tokenizer = Tokenizer.from_file(path)
