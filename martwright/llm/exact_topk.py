@@ -33,6 +33,8 @@ CANDIDATE_BLOCK = 2048
 LARGEST = 2**28
 #: Sums of products up to this size are exact as doubles.
 EXACT = 2**53
+#: Less than any score.
+NO_SCORE = -(2**63)
 
 
 def quantized(vector: Column, scale: int = 64) -> Column:
@@ -77,8 +79,10 @@ def _listed(k: int, width: int, slices: int):
                 for part in parts:
                     top = np.argpartition(part, max(0, len(ids) - k - 1), axis=1)[:, -k - 1 :]
                     np.put_along_axis(best, top, True, axis=1)
-                q, c = np.nonzero(best & ~own)
-                yield pa.record_batch({"query_id": query_ids[q], "score": total[q, c]})
+                total[~best | own] = NO_SCORE
+                top = np.partition(total, max(0, len(ids) - k), axis=1)[:, -k:]
+                q, c = np.nonzero(top > NO_SCORE)
+                yield pa.record_batch({"query_id": query_ids[q], "score": top[q, c]})
 
     return run
 
@@ -150,6 +154,6 @@ def best_matches(vectors: DataFrame, is_query: Column, k: int = 20, slices: int
     of_query = {"vec_id": "query_ids", "vector": "queries"}
     listed = pairs(queries, of_query).mapInArrow(_listed(k, width, slices), "query_id long, score long")
     cutoffs = best(listed, F.desc("score")).groupBy("query_id").agg(F.when(F.count("*") == k, F.min("score")).alias("cutoff"))
-    known = queries.join(cutoffs.withColumnRenamed("query_id", "vec_id"), "vec_id", "left").withColumn("cutoff", F.coalesce("cutoff", F.lit(-(2**63))))
+    known = queries.join(cutoffs.withColumnRenamed("query_id", "vec_id"), "vec_id", "left").withColumn("cutoff", F.coalesce("cutoff", F.lit(NO_SCORE)))
     found = pairs(known, of_query | {"cutoff": "cutoffs"}).mapInArrow(_resolved(k, width, slices), "query_id long, vec_id long, score long")
     return best(found, F.desc("score"), F.col("vec_id")).select("query_id", "rank", "vec_id", "score")

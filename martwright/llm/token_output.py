@@ -30,7 +30,7 @@ END_ID = 0
 #: A block is closed once it has this many ids.
 BLOCK_IDS = 1_000_000
 #: Encoded pieces that a Python worker remembers in each of two generations.
-KNOWN_PIECES = 100_000
+KNOWN_PIECES = 150_000
 SELECT_STEP = 256
 
 _BLOCK = "part int, block int, doc_ids array<long>, n_ids long, ids binary, low_bits int, low binary, high binary, selects binary"
@@ -150,16 +150,24 @@ class TextEncoder:
         return struct.pack(f"<{len(ids)}I", *ids)
 
     def _merged(self, word: str) -> bytes:
-        ids = [t.id for t in self.model.tokenize(word.encode().decode("latin-1").translate(self.byte_names))]
+        return self._ids(word.encode().decode("latin-1").translate(self.byte_names))
+
+    def _ids(self, named: str) -> bytes:
+        """The ids of a word whose bytes are written as the vocabulary does."""
+        ids = [t.id for t in self.model.tokenize(named)]
         return struct.pack(f"<{len(ids)}I", *ids)
 
     def _with_marks(self, piece: str) -> bytes | None:
         """The ids of a word and the marks after it, which are known apart."""
+        if piece[-1:].isalnum():
+            return None
         found = self.plain.fullmatch(piece)
         return self.known[found[1]] + self.marks[found[2]] if found and found[2] else None
 
     def _piece(self, piece: str) -> bytes:
         """The ids of a piece, which had a space before it unless it starts with a line break."""
+        if piece.isascii() and piece.isalpha():
+            return self._ids(chr(self.byte_names[32]) + piece)
         if not self.plain.fullmatch(piece):
             return self._library(piece if piece.startswith("\n") else " " + piece)
         return self.marks["\n"] + self._merged(piece[1:]) if piece.startswith("\n") else self._merged(" " + piece)
