@@ -207,3 +207,30 @@ def quote_price_series(quote_rows: DataFrame) -> DataFrame:
         "fetches",
         "restated",
     )
+
+
+def month_close_restatement(raw: DataFrame) -> DataFrame:
+    """How much each sale month's revenue changed after the month had closed.
+
+    A month closes as the next one begins.  What had landed by then is compared
+    with the fact of all batches, split into late sales and corrections.  A sale
+    stays in the month of its first load, so one pass over each id's batches
+    finds both values.
+    """
+    reps = batch_representatives(raw.where(is_valid_sale()))
+    per_id = reps.groupBy("transaction_id").agg(
+        F.min_by("rep.date", BATCH).alias("date"),
+        F.max_by("rep.revenue_usd", BATCH).alias("final"),
+        F.sort_array(F.collect_list(F.struct(F.col(BATCH).alias("at"), F.col("rep.revenue_usd").alias("revenue")))).alias("loads"),
+    )
+    close = F.add_months(F.trunc("date", "month"), 1).cast("timestamp_ntz")
+    by_close = per_id.withColumn("close", close).withColumn("closed", F.expr("try_element_at(filter(loads, l -> l.at < close), -1).revenue"))
+    total = lambda value, name: F.coalesce(F.sum(value), F.lit(0.0)).alias(name)
+    months = by_close.groupBy(F.year("date").alias("year"), F.month("date").alias("month")).agg(
+        total(F.col("closed"), "revenue_at_close"),
+        total(F.when(F.col("closed").isNull(), F.col("final")), "late_revenue"),
+        total(F.col("final") - F.col("closed"), "correction_revenue"),
+        total(F.col("final"), "final_revenue"),
+    )
+    at_close = F.col("revenue_at_close")
+    return months.withColumn("change_pct", F.when(at_close != 0, (F.col("final_revenue") - at_close) / at_close * 100))

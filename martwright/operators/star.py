@@ -30,6 +30,7 @@ from martwright.functions.columns import (
     date_key,
     day_of_week_sunday_zero,
     is_valid_sale,
+    naive,
     representative,
 )
 from martwright.operators.keys import DEFAULT_BUCKETS, assign_surrogate_keys, max_key
@@ -99,6 +100,9 @@ def fact_rows(valid: DataFrame, batch_col: str = BATCH) -> DataFrame:
         first["rep_id"].alias("rep_id"),
         _before_zero("first.age").alias("first_batch_at"),
         F.col("last.at").alias("last_batch_at"),
+        first["revenue_usd"].alias("first_revenue_usd"),
+        first["units_sold"].alias("first_units_sold"),
+        F.col("last.date").alias("last_date"),
     )
 
 
@@ -282,7 +286,7 @@ def _customer_dim(keyed: DataFrame) -> DataFrame:
     )
 
 
-def keyed_fact(rows: DataFrame, mart_dims: Mart) -> DataFrame:
+def keyed_fact(rows: DataFrame, mart_dims: Mart, load: int = 1) -> DataFrame:
     """Swap natural keys for surrogate keys; a NULL or unknown key gives NULL.
 
     Left joins keep every fact row.  Dimension sizes are data-dependent, so
@@ -294,7 +298,7 @@ def keyed_fact(rows: DataFrame, mart_dims: Mart) -> DataFrame:
     p = mart_dims.dim_product.select("product_sku", "product_key")
     c = mart_dims.dim_customer.select("customer_id", "customer_key")
     joined = rows.join(c, "customer_id", "left").join(p, "product_sku", "left").join(r, "region", "left")
-    return joined.select(*schemas.FACT_TRANSACTIONS.fieldNames())
+    return joined.withColumn("changed_in", F.lit(load).cast("bigint")).select(*schemas.FACT_TRANSACTIONS.fieldNames())
 
 
 def merge_fact(current: DataFrame, delta: DataFrame) -> DataFrame:
@@ -304,31 +308,42 @@ def merge_fact(current: DataFrame, delta: DataFrame) -> DataFrame:
     batch win and the measures of the later last batch win, a NULL
     ``units_sold`` included; nothing is deleted.  With batches applied in
     order this is the batch-by-batch upsert, and it is idempotent on reload.
-    Where one batch comes in pieces, the greater row by date, revenue and units
-    wins, as it would within the whole batch.
+    Where both hold the same batch, ``delta`` wins, since it also covers what
+    was stored of that batch (see :func:`with_earlier_pieces`).
     """
     o, n = current.alias("o"), delta.alias("n")
     j = o.join(n, F.col("o.transaction_id") == F.col("n.transaction_id"), "full_outer")
     has_o, has_n = F.col("o.transaction_id").isNotNull(), F.col("n.transaction_id").isNotNull()
-    row = lambda side, *names: F.struct(*[F.col(f"{side}.{c}") for c in names])
-    one_batch = F.col("o.first_batch_at") == F.col("o.last_batch_at")
-    by_date = row("n", "date", "revenue_usd", "units_sold") > row("o", "date", "revenue_usd", "units_sold")
-    greater = F.when(one_batch, by_date).otherwise(row("n", "revenue_usd", "units_sold") > row("o", "revenue_usd", "units_sold"))
-    same = lambda c: F.col(f"n.{c}") == F.col(f"o.{c}")
-    attrs_new = has_n & (~has_o | (F.col("n.first_batch_at") < F.col("o.first_batch_at")) | (same("first_batch_at") & one_batch & by_date))
-    measures_new = has_n & (~has_o | (F.col("n.last_batch_at") > F.col("o.last_batch_at")) | (same("last_batch_at") & greater))
-    attr_cols = ["date", "date_key", "customer_key", "product_key", "region_key", "channel", "rep_id"]
-    cols = [F.coalesce("o.transaction_id", "n.transaction_id").alias("transaction_id")]
-    for c in schemas.FACT_TRANSACTIONS.fieldNames()[1:]:
-        if c in attr_cols:
-            cols.append(F.when(attrs_new, F.col(f"n.{c}")).otherwise(F.col(f"o.{c}")).alias(c))
-        elif c in ("revenue_usd", "units_sold"):
-            cols.append(F.when(measures_new, F.col(f"n.{c}")).otherwise(F.col(f"o.{c}")).alias(c))
-        elif c == "first_batch_at":
-            cols.append(F.least("o.first_batch_at", "n.first_batch_at").alias(c))
-        else:
-            cols.append(F.greatest("o.last_batch_at", "n.last_batch_at").alias(c))
-    return j.select(*cols)
+    first_new = has_n & (~has_o | (F.col("n.first_batch_at") <= F.col("o.first_batch_at")))
+    last_new = has_n & (~has_o | (F.col("n.last_batch_at") >= F.col("o.last_batch_at")))
+    same = lambda c: F.col(f"n.{c}").eqNullSafe(F.col(f"o.{c}"))
+    changed = last_new & ~(has_o & same("revenue_usd") & same("units_sold"))
+    newer = {"revenue_usd": last_new, "units_sold": last_new, "last_batch_at": last_new, "last_date": last_new, "changed_in": changed}
+    cols = [F.when(newer.get(c, first_new), F.col(f"n.{c}")).otherwise(F.col(f"o.{c}")).alias(c) for c in schemas.FACT_TRANSACTIONS.fieldNames()[1:]]
+    return j.select(F.coalesce("o.transaction_id", "n.transaction_id").alias("transaction_id"), *cols)
+
+
+def with_earlier_pieces(current: Mart, valid: DataFrame) -> DataFrame:
+    """``valid`` and, for ids in batches that were loaded in part, what is stored of them.
+
+    A landing batch may arrive in pieces, and an id's representative is the
+    greatest row of the whole batch.  The stored representatives of the same
+    ids and batches come back as landed rows, so that they compete with the new
+    ones.  Batches after all stored ones, the usual case, read no fact rows.
+    """
+    first_new = valid.agg(F.min(BATCH)).first()[0]
+    if first_new is None:
+        return valid
+    stored = Mart(current.fact.where(F.col("last_batch_at") >= naive(first_new)), *list(current.tables().values())[1:])
+    landed = valid.select("transaction_id", BATCH).distinct()
+    rows = stored.sales("customer", "product", "region", how="left").withColumnRenamed("region_name", "region")
+    first = rows.withColumns({BATCH: F.col("first_batch_at"), "revenue_usd": F.col("first_revenue_usd"), "units_sold": F.col("first_units_sold")})
+    # Of a later batch only the measures are kept, and which of its rows wins depends on these and the date.
+    later = stored.fact.where("last_batch_at > first_batch_at").withColumns({BATCH: F.col("last_batch_at"), "date": F.col("last_date")})
+    later = later.withColumns({c: F.lit(None).cast("string") for c in ("customer_id", "product_sku", "region", "channel", "rep_id")})
+    columns = schemas.RAW_TRANSACTIONS.fieldNames()
+    pieces = first.select(*columns).unionByName(later.select(*columns)).join(landed, ["transaction_id", BATCH], "left_semi")
+    return valid.select(*columns).unionByName(pieces.select(*columns))
 
 
 def _new_members(members: DataFrame, current: DataFrame, natural_key: str) -> DataFrame:
@@ -376,9 +391,9 @@ def new_dimensions(
     )
 
 
-def new_fact(current_fact: DataFrame | None, valid: DataFrame, dims: Mart) -> DataFrame:
-    """The fact after upserting ``valid`` rows, keyed against ``dims``."""
-    delta = keyed_fact(fact_rows(valid), dims)
+def new_fact(current_fact: DataFrame | None, valid: DataFrame, dims: Mart, load: int = 1) -> DataFrame:
+    """The fact after upserting ``valid`` rows as load number ``load``, keyed against ``dims``."""
+    delta = keyed_fact(fact_rows(valid), dims, load)
     return delta if current_fact is None else merge_fact(current_fact, delta)
 
 
@@ -397,7 +412,7 @@ def merge_mart(current: Mart, raw: DataFrame, buckets: int = DEFAULT_BUCKETS) ->
     """
     valid = valid_transactions(raw)
     dims = new_dimensions(current, valid, buckets)
-    return Mart(new_fact(current.fact, valid, dims), dims.dim_region, dims.dim_product, dims.dim_customer, dims.dim_date)
+    return Mart(new_fact(current.fact, with_earlier_pieces(current, valid), dims), dims.dim_region, dims.dim_product, dims.dim_customer, dims.dim_date)
 
 
 def natural_fact(mart: Mart) -> DataFrame:

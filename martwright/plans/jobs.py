@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martwright import schemas
-from martwright.operators import keys, monitoring, profiling, quality, reports, star, views
+from martwright.operators import customers_products, keys, market, monitoring, profiling, quality, reports, star, views
 from martwright.plans import pipeline
 from martwright.session import scratch_path
 from martwright.sources import feeds
@@ -102,6 +102,14 @@ def quote_price_series(spark: SparkSession, base: str) -> DataFrame:
     return profiling.quote_price_series(feeds.flatten_daily_quotes(_quotes(spark, base)))
 
 
+def symbol_monthly_performance(spark: SparkSession, base: str) -> DataFrame:
+    return market.symbol_monthly_performance(feeds.flatten_daily_quotes(_quotes(spark, base)))
+
+
+def gdp_growth_panel(spark: SparkSession, base: str) -> DataFrame:
+    return market.gdp_growth_panel(feeds.indicator_rows(feeds.parse_indicator_pages(_pages(spark, base))))
+
+
 def conform_transactions_schema(spark: SparkSession, base: str) -> DataFrame:
     return conform_transactions(spark.read.parquet(table_path(base, "raw_transactions")))
 
@@ -153,6 +161,10 @@ def transaction_corrections(spark: SparkSession, base: str) -> DataFrame:
     return profiling.transaction_corrections(_raw(spark, base))
 
 
+def month_close_restatement(spark: SparkSession, base: str) -> DataFrame:
+    return profiling.month_close_restatement(_raw(spark, base))
+
+
 def customer_attribute_conflicts(spark: SparkSession, base: str) -> DataFrame:
     return profiling.customer_attribute_conflicts(_raw(spark, base))
 
@@ -382,6 +394,18 @@ def revenue_anomaly_flags(spark: SparkSession, base: str) -> DataFrame:
     return reports.revenue_anomaly_flags(_sales(spark, base))
 
 
+def customer_rfm_scores(spark: SparkSession, base: str) -> DataFrame:
+    return customers_products.customer_rfm_scores(_sales(spark, base), WINDOW_END)
+
+
+def product_abc_classes(spark: SparkSession, base: str) -> DataFrame:
+    return customers_products.product_abc_classes(_sales(spark, base))
+
+
+def cross_sell_products(spark: SparkSession, base: str) -> DataFrame:
+    return customers_products.cross_sell_products(_sales(spark, base), 5)
+
+
 # --- pipeline runs -----------------------------------------------------------------------
 
 

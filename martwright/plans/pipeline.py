@@ -25,14 +25,14 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from martwright.schemas import BIGINT, STRING, TIMESTAMP_NTZ, struct
+from martwright.schemas import BIGINT, BOOLEAN, STRING, TIMESTAMP_NTZ, struct
 from pyspark.sql.window import Window
 
 from martwright import schemas
 from martwright.functions.columns import naive, is_valid_sale, run_id
 from martwright.operators import quality
 from martwright.operators.profiling import batch_volume_alerts
-from martwright.operators.star import Mart, new_dimensions, new_fact, valid_transactions
+from martwright.operators.star import Mart, new_dimensions, new_fact, valid_transactions, with_earlier_pieces
 from martwright.sources import feeds
 from martwright.sources.tables import conform_to_schema, conform_transactions
 from martwright.session import checkpoint_root
@@ -62,7 +62,10 @@ REJECTED_SCHEMA = struct(
 )
 QUARANTINE_SCHEMA = struct(*[(f.name, f.dataType) for f in schemas.RAW_TRANSACTIONS.fields], ("reason", STRING))
 
-LOADED_SCHEMA = struct(("batch_at", TIMESTAMP_NTZ))
+# Of each loaded batch: its rows, the number of the load, and whether it came after all batches before.
+LOADED_SCHEMA = struct(("batch_at", TIMESTAMP_NTZ), ("rows_landed", BIGINT), ("loaded_in", BIGINT), ("in_order", BOOLEAN))
+#: Landed rows that a nightly run commits at a time; a stop loses no more work than that.
+ROWS_PER_COMMIT = 500_000_000
 REPORT_SCHEMA = struct(("run_id", STRING), ("batch_at", TIMESTAMP_NTZ), ("rows_landed", BIGINT), ("valid_rows", BIGINT), ("new_ids", BIGINT), ("fact_rows", BIGINT))
 #: Logs that a load publishes together with the mart.
 LOG_SCHEMAS = {
@@ -289,9 +292,14 @@ def loaded_batches(wh: Warehouse) -> DataFrame:
 
 
 def pending_rows(wh: Warehouse, landed: DataFrame) -> DataFrame:
-    """Landed rows of batches not yet committed to the mart."""
-    done = loaded_batches(wh).withColumnRenamed("batch_at", BATCH)
-    return landed.join(done, BATCH, "left_anti")
+    """Landed rows of batches not yet committed to the mart.
+
+    A batch whose number of landed rows is not the one that was loaded has
+    arrived in pieces and is pending again, as a whole.
+    """
+    done = loaded_batches(wh).groupBy(F.col("batch_at").alias(BATCH)).agg(F.max("rows_landed").alias("n"))
+    landed_rows = landed.groupBy(BATCH).agg(F.count(F.lit(1)).alias("n"))
+    return landed.join(landed_rows.join(done, [BATCH, "n"], "left_anti"), BATCH, "left_semi")
 
 
 def load_report(current_fact: DataFrame, pending: DataFrame, base_rows: int) -> DataFrame:
@@ -373,7 +381,10 @@ def _load_pending(wh: Warehouse, pending: DataFrame, commit: str, run: str, log_
     # Pinned: once this load commits, the same rows are no longer pending, so
     # a lazily recomputed batch list would come back empty.  One row per batch.
     checkpoint_root(wh.spark)
-    batches = pending.select(F.col(BATCH).alias("batch_at")).distinct().checkpoint(eager=True)
+    latest, load = loaded_batches(wh).agg(F.max("batch_at")).first()[0], wh.next_number()
+    in_order = F.lit(True) if latest is None else F.col("batch_at") > naive(latest)
+    batches = pending.groupBy(F.col(BATCH).alias("batch_at")).agg(F.count(F.lit(1)).alias("rows_landed"))
+    batches = batches.select("*", F.lit(load).cast("bigint").alias("loaded_in"), in_order.alias("in_order")).checkpoint(eager=True)
     if batches.isEmpty():
         return None
     current = read_mart(wh)
@@ -395,7 +406,10 @@ def _load_pending(wh: Warehouse, pending: DataFrame, commit: str, run: str, log_
         added = wh.read_version(locations[part], MART_SCHEMAS[name])
         stored.append(added if first_load else getattr(current, name).unionByName(added))
     dims = Mart(None, *stored)
-    locations.update(_write_fact(wh, commit, None if first_load else current.fact, valid, dims))
+    if first_load:
+        locations.update(_write_fact(wh, commit, None, valid, dims, load))
+    else:
+        locations.update(_write_fact(wh, commit, current.fact, with_earlier_pieces(current, valid), dims, load))
     part = f"{LOADED_BATCHES}/part={commit}"
     locations[part] = wh.write_version(part, batches, commit)
     wh.publish(commit, locations, note=f"load {run}")
@@ -419,7 +433,7 @@ def _load_month(ts: str) -> Column:
     return F.date_format(F.col(ts), "yyyy-MM")
 
 
-def _write_fact(wh: Warehouse, commit: str, current_fact: DataFrame | None, valid: DataFrame, dims: Mart) -> dict[str, str]:
+def _write_fact(wh: Warehouse, commit: str, current_fact: DataFrame | None, valid: DataFrame, dims: Mart, load: int) -> dict[str, str]:
     """Write the fact months a load changes; return their new locations.
 
     The fact is stored as one part per month of each id's first landing
@@ -428,7 +442,7 @@ def _write_fact(wh: Warehouse, commit: str, current_fact: DataFrame | None, vali
     new ids; other months keep their files.  A month left empty is published
     with an empty location.
     """
-    delta = new_fact(None, valid, dims)
+    delta = new_fact(None, valid, dims, load)
     if current_fact is None:
         merged, touched = delta, []
     else:
@@ -438,7 +452,12 @@ def _write_fact(wh: Warehouse, commit: str, current_fact: DataFrame | None, vali
         touched = sorted(r.m for r in months.distinct().collect())
         old = [loc for loc in (wh.current_locations().get(f"{FACT}/load_month={m}") for m in touched) if loc]
         existing = wh.read_paths(old, MART_SCHEMAS[FACT])
-        merged = new_fact(existing, valid, dims)
+        merged = new_fact(existing, valid, dims, load)
+    return _write_months(wh, commit, merged, touched)
+
+
+def _write_months(wh: Warehouse, commit: str, merged: DataFrame, touched: list[str]) -> dict[str, str]:
+    """Write fact rows as new versions of the months they belong to; ``touched`` months without rows become empty."""
     folder = f"{wh.path(FACT)}/v-{commit}"
     # Range partitioning on (month, day) gives each task a contiguous slice,
     # so a task writes into few month folders and a hot month is split over
@@ -471,23 +490,26 @@ def batch_logs(landed: DataFrame) -> dict[str, DataFrame]:
 def nightly_run(wh: Warehouse, landed: DataFrame, batches_per_commit: int | None = None) -> DataFrame:
     """Ingest, validate and load every pending batch, in landing order.
 
-    Each group of ``batches_per_commit`` batches (all pending by default) is
-    one step: staging, then the mart and all log rows in one commit.  A restart resumes at the first batch not
-    committed.  Returns one report row per batch processed by this call.
+    Each group of ``batches_per_commit`` batches is one step: staging, then the
+    mart and all log rows in one commit.  By default a group is as many batches
+    as have ``ROWS_PER_COMMIT`` rows together.  A restart resumes at the first
+    batch not committed.  Returns one report row per batch processed by this call.
     """
     run = uuid.uuid4().hex[:12]
     pending = pending_rows(wh, landed)
-    if batches_per_commit is None:
-        groups = [pending]
+    groups, rows = [], 0
+    for at, n in sorted(tuple(r) for r in pending.groupBy(BATCH).count().collect()):
+        full = len(groups[-1]) == batches_per_commit if groups and batches_per_commit else rows + n > ROWS_PER_COMMIT
+        if not groups or full:
+            groups.append([])
+            rows = 0
+        groups[-1].append(at)
+        rows += n
+    if len(groups) > 1:
+        groups = [pending.where(F.col(BATCH).between(naive(times[0]), naive(times[-1]))) for times in groups]
     else:
-        times = batch_times(pending)
-        groups = []
-        for i in range(0, len(times), batches_per_commit):
-            lo, hi = times[i], times[min(i + batches_per_commit, len(times)) - 1]
-            groups.append(pending.where(F.col(BATCH).between(naive(lo), naive(hi))))
+        groups = [pending] * len(groups)
     for group in groups:
-        if group.isEmpty():
-            continue
         stage_latest_batch(wh, group)
         load_star_schema(wh, group, run, logs=batch_logs)
     return wh.read_log(LOAD_REPORT, REPORT_SCHEMA).where(F.col("run_id") == run).drop("run_id")

@@ -7,6 +7,7 @@ Surrogate keys and log counters are widened to ``BIGINT``; ``date_key`` stays
 from __future__ import annotations
 
 from pyspark.sql.types import (
+    BooleanType,
     DataType,
     DateType,
     DoubleType,
@@ -18,7 +19,7 @@ from pyspark.sql.types import (
     TimestampNTZType,
 )
 
-STRING, DOUBLE, INT, BIGINT = StringType(), DoubleType(), IntegerType(), LongType()
+STRING, DOUBLE, INT, BIGINT, BOOLEAN = StringType(), DoubleType(), IntegerType(), LongType(), BooleanType()
 DATE, TIMESTAMP_NTZ = DateType(), TimestampNTZType()
 
 
@@ -48,8 +49,11 @@ DIM_DATE = struct(("date_key", INT), ("date", DATE), ("month", INT), ("quarter",
 
 # The stored fact keeps the sale time next to date_key and records the first
 # and last landing batch that touched each id, which makes the upsert a
-# commutative merge (see operators.star.merge_fact).
-FACT_TRANSACTIONS = struct(("transaction_id", STRING), ("date", TIMESTAMP_NTZ), ("date_key", INT), ("customer_key", BIGINT), ("product_key", BIGINT), ("region_key", BIGINT), ("revenue_usd", DOUBLE), ("units_sold", INT), ("channel", STRING), ("rep_id", STRING), ("first_batch_at", TIMESTAMP_NTZ), ("last_batch_at", TIMESTAMP_NTZ))
+# commutative merge (see operators.star.merge_fact).  The measures of the first
+# batch and the sale time of the last one allow a later piece of either batch to
+# be compared with what came before.  changed_in numbers the load that inserted
+# the row or last changed its measures.
+FACT_TRANSACTIONS = struct(("transaction_id", STRING), ("date", TIMESTAMP_NTZ), ("date_key", INT), ("customer_key", BIGINT), ("product_key", BIGINT), ("region_key", BIGINT), ("revenue_usd", DOUBLE), ("units_sold", INT), ("channel", STRING), ("rep_id", STRING), ("first_batch_at", TIMESTAMP_NTZ), ("last_batch_at", TIMESTAMP_NTZ), ("first_revenue_usd", DOUBLE), ("first_units_sold", INT), ("last_date", TIMESTAMP_NTZ), ("changed_in", BIGINT))
 
 # The fact as reports read it: natural keys instead of surrogate keys.
 FACT_ROWS = struct(("transaction_id", STRING), ("date", TIMESTAMP_NTZ), ("date_key", INT), ("customer_id", STRING), ("product_sku", STRING), ("region", STRING), ("revenue_usd", DOUBLE), ("units_sold", INT), ("channel", STRING), ("rep_id", STRING))

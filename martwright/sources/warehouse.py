@@ -130,6 +130,11 @@ class Warehouse:
 
     # --- writes ------------------------------------------------------------------
 
+    def next_number(self) -> int:
+        """The number that the next commit gets; numbers only grow."""
+        self.current_locations()
+        return self._seq + 1
+
     def new_commit_id(self) -> str:
         return f"{dt.datetime.now():%Y%m%d%H%M%S}-{uuid.uuid4().hex[:8]}"
 
