@@ -351,19 +351,19 @@ def _new_members(members: DataFrame, current: DataFrame, natural_key: str) -> Da
 
 
 def new_dimensions(
-    current: Mart | None, valid: DataFrame, buckets: int = DEFAULT_BUCKETS, only_new: bool = False
+    current: Mart | None, valid: DataFrame, buckets: int = DEFAULT_BUCKETS, only_new: bool = False, named: DataFrame | None = None
 ) -> Mart:
     """Dimensions after inserting the members first seen in ``valid``.
 
     Existing members never change; new ones get keys above the current
     maximum (one scalar read per dimension).  With ``only_new`` just the new
-    members are returned, for storage that appends them.  The returned mart
-    has no fact.
+    members are returned, for storage that appends them.  Customers come from
+    ``named``, by default all of ``valid``.  The returned mart has no fact.
     """
     regions, products, customers, days = (
         region_members(valid),
         product_members(valid),
-        customer_members(valid),
+        customer_members(valid if named is None else named),
         date_members(valid),
     )
     if current is None:

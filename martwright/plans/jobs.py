@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from martwright import schemas
 from martwright.operators import customers_products, keys, market, monitoring, profiling, quality, reports, star, views
-from martwright.plans import pipeline
+from martwright.plans import erasure, pipeline, stored_reports
 from martwright.session import scratch_path
 from martwright.sources import feeds
 from martwright.sources.tables import conform_transactions, landed_transactions, read_table, table_path
@@ -438,6 +438,30 @@ def nightly_run(spark: SparkSession, base: str) -> DataFrame:
     return pipeline.nightly_run(wh, _raw(spark, base))
 
 
+def refresh_report_tables(spark: SparkSession, base: str) -> DataFrame:
+    """Store the four reporting views, load the last month's batches and refresh them."""
+    wh, raw = _warehouse(spark, "reports"), _raw(spark, base)
+    earlier = F.col("ingested_at") < F.lit("2024-06-01 00:00:00").cast("timestamp_ntz")
+    pipeline.load_star_schema(wh, raw.where(earlier))
+    stored_reports.refresh_reports(wh)
+    pipeline.load_star_schema(wh, raw.where(~earlier))
+    return stored_reports.refresh_reports(wh)
+
+
+def erase_customers(spark: SparkSession, base: str) -> DataFrame:
+    """Erase two customers between two loads and read the fact, which keeps their sales without a name."""
+    wh, raw = _warehouse(spark, "erase"), _raw(spark, base)
+    erased_at = dt.datetime(2024, 1, 1)
+    earlier = F.col("ingested_at") < F.lit(erased_at.isoformat(sep=" ")).cast("timestamp_ntz")
+    for rows in (raw.where(earlier), raw.where(~earlier)):
+        pipeline.stage_latest_batch(wh, rows)
+        pipeline.quarantine_transactions(wh, rows)
+        pipeline.load_star_schema(wh, rows)
+        if not erasure.erased_digests(wh):
+            erasure.erase_customers(wh, ["CU-00000000", "CU-00000001"], erased_at)
+    return star.natural_fact(pipeline.read_mart(wh))
+
+
 # --- streams over the landed tables ------------------------------------------------------------
 
 

@@ -32,7 +32,8 @@ from martwright import schemas
 from martwright.functions.columns import naive, is_valid_sale, run_id
 from martwright.operators import quality
 from martwright.operators.profiling import batch_volume_alerts
-from martwright.operators.star import Mart, new_dimensions, new_fact, valid_transactions, with_earlier_pieces
+from martwright.operators.star import Mart, new_dimensions, new_fact, quarantine_invalid_transactions, valid_transactions, with_earlier_pieces
+from martwright.plans.erasure import erased_digests, is_erased, without_names
 from martwright.sources import feeds
 from martwright.sources.tables import conform_to_schema, conform_transactions
 from martwright.session import checkpoint_root
@@ -110,7 +111,8 @@ def stage_latest_batch(wh: Warehouse, landed: DataFrame) -> None:
     """Replace the staging table by the latest of the landed batches."""
     staged = conform_transactions(landed)
     latest = staged.agg(F.max(BATCH).alias(BATCH))
-    wh.replace(STAGING_TABLE, staged.join(latest, BATCH, "left_semi"), note="ingest")
+    staged = without_names(staged.join(latest, BATCH, "left_semi"), erased_digests(wh))
+    wh.replace(STAGING_TABLE, staged, note="ingest")
 
 
 def ingest_transaction_batches(wh: Warehouse, landed: DataFrame, expected: int = 5000) -> DataFrame:
@@ -268,10 +270,10 @@ def run_user_checks(wh: Warehouse, staged: DataFrame, checks, now: dt.datetime)
 
 
 def quarantine_transactions(wh: Warehouse, landed: DataFrame) -> None:
-    """Write the rows that cannot load to their own table."""
-    from martwright.operators.star import quarantine_invalid_transactions
-
-    wh.append(QUARANTINE, quarantine_invalid_transactions(landed), QUARANTINE_SCHEMA)
+    """Add the rows that cannot load to their own table."""
+    part = f"{PUBLISHED_LOGS}/{QUARANTINE}/part={wh.new_commit_id()}"
+    rows = without_names(quarantine_invalid_transactions(landed), erased_digests(wh))
+    wh.commit({part: conform_to_schema(rows, QUARANTINE_SCHEMA)}, note="quarantine")
 
 
 # --- loading -----------------------------------------------------------------------
@@ -398,7 +400,10 @@ def _load_pending(wh: Warehouse, pending: DataFrame, commit: str, run: str, log_
     # dimension, and the fact is keyed against the stored members, so no
     # dimension is computed twice.
     valid = valid_transactions(pending)
-    new_members = new_dimensions(None if first_load else current, valid, only_new=True)
+    # An erased customer gets no member, so its sales load without a key.
+    digests = erased_digests(wh)
+    named = valid.where(F.col("customer_id").isNull() | ~is_erased(digests)) if digests else valid
+    new_members = new_dimensions(None if first_load else current, valid, only_new=True, named=named)
     stored = []
     for name in DIMENSIONS:
         part = f"{name}/part={commit}"
@@ -429,7 +434,7 @@ def compact_mart(wh: Warehouse) -> None:
         wh.compact(f"{PUBLISHED_LOGS}/{name}", schema)
 
 
-def _load_month(ts: str) -> Column:
+def load_month(ts: str) -> Column:
     return F.date_format(F.col(ts), "yyyy-MM")
 
 
@@ -447,16 +452,16 @@ def _write_fact(wh: Warehouse, commit: str, current_fact: DataFrame | None, vali
         merged, touched = delta, []
     else:
         ids = delta.select("transaction_id")
-        months = current_fact.join(ids, "transaction_id", "left_semi").select(_load_month("first_batch_at").alias("m"))
-        months = months.unionByName(delta.select(_load_month("first_batch_at").alias("m")))
+        months = current_fact.join(ids, "transaction_id", "left_semi").select(load_month("first_batch_at").alias("m"))
+        months = months.unionByName(delta.select(load_month("first_batch_at").alias("m")))
         touched = sorted(r.m for r in months.distinct().collect())
         old = [loc for loc in (wh.current_locations().get(f"{FACT}/load_month={m}") for m in touched) if loc]
         existing = wh.read_paths(old, MART_SCHEMAS[FACT])
         merged = new_fact(existing, valid, dims, load)
-    return _write_months(wh, commit, merged, touched)
+    return write_months(wh, commit, merged, touched)
 
 
-def _write_months(wh: Warehouse, commit: str, merged: DataFrame, touched: list[str]) -> dict[str, str]:
+def write_months(wh: Warehouse, commit: str, merged: DataFrame, touched: list[str]) -> dict[str, str]:
     """Write fact rows as new versions of the months they belong to; ``touched`` months without rows become empty."""
     folder = f"{wh.path(FACT)}/v-{commit}"
     # Range partitioning on (month, day) gives each task a contiguous slice,
@@ -464,7 +469,7 @@ def _write_months(wh: Warehouse, commit: str, merged: DataFrame, touched: list[s
     # several tasks.  Files are sorted by sale day, so a date-range filter on
     # ``date_key`` skips row groups through Parquet statistics even though the
     # folders are keyed by landing month.
-    out_rows = merged.withColumn("load_month", _load_month("first_batch_at"))
+    out_rows = merged.withColumn("load_month", load_month("first_batch_at"))
     out_rows.repartitionByRange("load_month", "date_key").sortWithinPartitions("load_month", "date_key").write.partitionBy(
         "load_month"
     ).parquet(folder)
