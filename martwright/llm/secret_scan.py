@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 
 from martwright.llm.common import let, words
 
-#: A candidate has this many characters at least, with a letter and a digit among them.
-CANDIDATE = r"(?=[A-Za-z_+/=.-]*[0-9])(?=[0-9_+/=.-]*[A-Za-z])[A-Za-z0-9_+/=.-]{16,}"
+#: A candidate has this many characters at least, with a letter and a digit among them.  It starts where such
+#: characters do, so that a long word is looked at once and not from each of its letters.
+CANDIDATE = r"(?<![A-Za-z0-9_+/=.-])(?=[A-Za-z_+/=.-]*[0-9])(?=[0-9_+/=.-]*[A-Za-z])[A-Za-z0-9_+/=.-]{16,}"
 #: The name in a candidate like ``token=value``.
 NAME = r"^[A-Za-z_.-]+=(?=[^=])"
 NEIGHBOURS = 4
@@ -80,17 +81,22 @@ def features(candidate: Column, before: Column, after: Column) -> Column:
     )
 
 
-def fit_forest(findings: DataFrame, trees: int = 40, depth: int = 6, seed: int = 7) -> RandomForestClassificationModel:
-    """Learn from findings with ``candidate``, ``before``, ``after`` and ``secret`` (0 or 1)."""
+def fit_forest(findings: DataFrame, trees: int = 40, depth: int = 6, seed: int = 7) -> RandomForestClassificationModel | None:
+    """Learn from findings with ``candidate``, ``before``, ``after`` and ``secret`` (0 or 1); without any there is no forest."""
     rows = findings.where("secret in (0, 1)").select(F.col("secret").cast("double").alias("secret"), array_to_vector(features(*map(F.col, FINDING))).alias("features"))
+    if rows.isEmpty():
+        return None
     return RandomForestClassifier(labelCol="secret", numTrees=trees, maxDepth=depth, seed=seed).fit(rows)
 
 
-def scan(docs: DataFrame, forest: RandomForestClassificationModel) -> DataFrame:
+def scan(docs: DataFrame, forest: RandomForestClassificationModel | None) -> DataFrame:
     """Every candidate in ``docs`` with the forest's ``probability`` and verdict ``is_secret``.
 
     Repeated rows and candidates stay, and an empty table gives an empty result.
+    Without a forest nothing is judged: probability and verdict are null.
     """
+    if forest is None:
+        return candidates(docs).select("doc_id", "word", *FINDING, F.lit(None).cast("double").alias("probability"), F.lit(None).cast("boolean").alias("is_secret"))
     found = candidates(docs).withColumn("features", array_to_vector(features(*map(F.col, FINDING))))
     scored = forest.transform(found).withColumn("probability", vector_to_array("probability")[1])
     return scored.select("doc_id", "word", *FINDING, "probability", (F.col("probability") >= 0.5).alias("is_secret"))

@@ -33,7 +33,7 @@ NEAR_WORDS = 5
 
 def _plain(text: Column) -> Column:
     """The words of a text in lower case, without punctuation around them."""
-    return F.transform(words(text), lambda w: F.regexp_replace(F.lower(w), r"^[^\p{L}\p{N}]+|[^\p{L}\p{N}]+$", ""))
+    return F.transform(words(text), lambda w: F.regexp_replace(F.lower(w), r"^[^\p{L}\p{N}]+|(?<=[\p{L}\p{N}])[^\p{L}\p{N}]++$", ""))
 
 
 def _terms(word: Column) -> list[Column]:

@@ -272,6 +272,22 @@ def test_a_fuzzy_passage_after_a_long_exact_one_is_found(spark):
     assert sorted(r["n_words"] for r in found) == [99, 1000]
 
 
+def test_without_findings_nothing_is_judged(spark, empty):
+    none = spark.createDataFrame([], "candidate string, before string, after string, secret int")
+    forest = secret_scan.fit_forest(none)
+    assert forest is None and secret_scan.scan(empty, forest).count() == 0
+    assert [r["is_secret"] for r in secret_scan.scan(documents(spark, ["see 0a1b2c3d4e5f60718293"]), forest).collect()] == [None]
+
+
+def test_words_of_a_million_characters_are_read_once(spark):
+    """Reading on from every character would take hours."""
+    texts = ["x" * 1_000_000, "a" + "-" * 1_000_000 + "b", "x" * 500_000 + "7"]
+    found = secret_scan.candidates(documents(spark, texts)).select(F.length("candidate")).collect()
+    assert [r[0] for r in found] == [500_001]
+    plain = documents(spark, texts).select(F.transform(toxicity._plain(F.col("text")), F.length).alias("n")).collect()
+    assert [r["n"] for r in plain] == [[1_000_000], [1_000_002], [500_001]]
+
+
 def test_every_candidate_of_a_word_is_seen_with_its_name(spark):
     """The keys are made up."""
     one, two = "0a1b2c3d4e5f60718293", "ffeeddccbbaa99887766"
