@@ -242,6 +242,13 @@ def landed_sales(raw: DataFrame) -> LandedSales:
     return LandedSales(fact_rows(valid_transactions(raw)).withColumnsRenamed(keys))
 
 
+def landed_members(raw: DataFrame) -> Mart:
+    """Dimension members of every landed batch for reports that need no surrogate keys (lazy, without a fact)."""
+    valid = valid_transactions(raw)
+    products = product_members(valid).withColumn("category", F.lit(PRODUCT_DEFAULTS["category"]))
+    return Mart(None, region_members(valid), products, customer_members(valid), date_members(valid))
+
+
 def empty_mart(spark: SparkSession) -> Mart:
     """A mart with no rows, the starting point of the first load."""
     tables = [

@@ -18,8 +18,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martwright import schemas
-from martwright.operators import customers_products, keys, market, monitoring, profiling, quality, reports, star, views
-from martwright.plans import erasure, pipeline, stored_reports
+from martwright.functions.columns import as_of_midnight
+from martwright.operators import customers_products, forecast, growth, keys, market, monitoring, profiling, quality, reports, star, views
+from martwright.plans import erasure, pipeline, reconciliation, stored_reports
 from martwright.session import scratch_path
 from martwright.sources import feeds
 from martwright.sources.tables import conform_transactions, landed_transactions, read_table, table_path
@@ -28,6 +29,7 @@ from martwright.streaming import jobs as streams
 
 REPORT_DAY = "2024-03-15"
 WINDOW_END = "2024-07-01"
+FORECAST_DAY = "2024-01-01"
 YEAR_START, YEAR_END = "2023-01-01", "2023-12-31"
 STANDARD_CHANNELS = ["Direct", "Partner", "Web", "Store", "Marketplace"]
 
@@ -44,6 +46,10 @@ def _mart(spark: SparkSession, base: str) -> star.Mart:
     return star.build_mart(_raw(spark, base))
 
 
+def _members(spark: SparkSession, base: str) -> star.Mart:
+    return star.landed_members(_raw(spark, base))
+
+
 def _quotes(spark: SparkSession, base: str) -> DataFrame:
     return read_table(spark, table_path(base, "quote_payloads"), schemas.QUOTE_PAYLOADS)
 
@@ -305,11 +311,11 @@ def rep_performance_scorecard(spark: SparkSession, base: str) -> DataFrame:
 
 
 def region_options(spark: SparkSession, base: str) -> DataFrame:
-    return reports.region_options(_mart(spark, base))
+    return reports.region_options(_members(spark, base))
 
 
 def category_options(spark: SparkSession, base: str) -> DataFrame:
-    return reports.category_options(_mart(spark, base))
+    return reports.category_options(_members(spark, base))
 
 
 def channel_options(spark: SparkSession, base: str) -> DataFrame:
@@ -317,7 +323,7 @@ def channel_options(spark: SparkSession, base: str) -> DataFrame:
 
 
 def date_bounds(spark: SparkSession, base: str) -> DataFrame:
-    return reports.date_bounds(_mart(spark, base), WINDOW_END)
+    return reports.date_bounds(_members(spark, base), WINDOW_END)
 
 
 def slice_sales(spark: SparkSession, base: str) -> DataFrame:
@@ -359,7 +365,7 @@ def rep_units_vs_revenue(spark: SparkSession, base: str) -> DataFrame:
 
 
 def acquisition_funnel(spark: SparkSession, base: str) -> DataFrame:
-    return reports.acquisition_funnel(_mart(spark, base))
+    return reports.acquisition_funnel(_members(spark, base))
 
 
 def top_customers_by_revenue(spark: SparkSession, base: str) -> DataFrame:
@@ -406,6 +412,20 @@ def cross_sell_products(spark: SparkSession, base: str) -> DataFrame:
     return customers_products.cross_sell_products(_sales(spark, base), 5)
 
 
+def acquisition_channel_value(spark: SparkSession, base: str) -> DataFrame:
+    return growth.acquisition_channel_value(views.customer_lifetime_value_summary(_sales(spark, base)), _members(spark, base).dim_customer)
+
+
+def growth_insights(spark: SparkSession, base: str) -> DataFrame:
+    return growth.growth_insights(_sales(spark, base), _members(spark, base).dim_customer, WINDOW_END)
+
+
+def monthly_revenue_forecast(spark: SparkSession, base: str) -> DataFrame:
+    """The first half of 2024, from the batches that had landed before it."""
+    landed = _raw(spark, base).where(F.col("ingested_at") < as_of_midnight(FORECAST_DAY))
+    return forecast.monthly_revenue_forecast(star.landed_sales(landed), FORECAST_DAY)
+
+
 # --- pipeline runs -----------------------------------------------------------------------
 
 
@@ -438,6 +458,16 @@ def nightly_run(spark: SparkSession, base: str) -> DataFrame:
     return pipeline.nightly_run(wh, _raw(spark, base))
 
 
+def reconcile_landing_to_fact(spark: SparkSession, base: str) -> DataFrame:
+    """Load all batches and account for every landed row; a fact that differs is reported in the log."""
+    wh, raw = _warehouse(spark, "reconcile"), _raw(spark, base)
+    pipeline.load_star_schema(wh, raw)
+    wh.replace("landing_ledger", reconciliation.landing_ledger(raw))
+    ledger = spark.read.parquet(wh.current_locations()["landing_ledger"])
+    reconciliation.unaccounted(wh, ledger)
+    return ledger
+
+
 def refresh_report_tables(spark: SparkSession, base: str) -> DataFrame:
     """Store the four reporting views, load the last month's batches and refresh them."""
     wh, raw = _warehouse(spark, "reports"), _raw(spark, base)
