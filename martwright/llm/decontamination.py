@@ -10,6 +10,7 @@ is covered like an exact copy.
 from __future__ import annotations
 
 import re
+import zlib
 from collections import defaultdict
 from collections.abc import Iterator
 
@@ -18,14 +19,17 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from martwright.llm.common import saved, unused_name
+
 SEED_WORDS = 5
 MIN_COVERAGE = 0.8
-#: Benchmark characters that one pass over the documents looks for.
-BLOCK_CHARS = 20_000_000
+#: Most seeds of benchmark items, of 24 bytes each, that are broadcast; more are joined by a shuffle.
+BROADCAST_SEEDS = 2_000_000
+#: The same for pairs of a text and an item.
+BROADCAST_PAIRS = 1_000_000
 
 _WORD = re.compile(r"\w+")
 _BASE = np.uint64(0x9E3779B97F4A7C15)
-_MATCH = "item_id long, coverage double, tiles int, first_word int"
 
 
 def _hashes(ids: np.ndarray, length: int) -> np.ndarray:
@@ -123,46 +127,86 @@ class Benchmark:
         return known
 
 
-def _blocks(benchmark: DataFrame) -> Iterator[list[tuple[int, str]]]:
-    block, chars = [], 0
-    for item_id, text in benchmark.where("text is not null").select("item_id", "text").distinct().orderBy("item_id", "text").toLocalIterator():
-        block.append((item_id, text))
-        chars += len(text)
-        if chars >= BLOCK_CHARS:
-            yield block
-            block, chars = [], 0
-    if block:
-        yield block
+def _word_count(text: Column) -> Column:
+    @F.pandas_udf("int")
+    def run(texts: pd.Series) -> pd.Series:
+        return pd.Series([len(_WORD.findall(t.lower())) for t in texts], dtype="int32")
 
+    return run(text)
 
-def benchmark_matches(text: Column, benchmark: DataFrame, min_coverage: float = MIN_COVERAGE) -> Column:
-    """An array of the benchmark items that ``text`` contains.
 
-    Each has its ``item_id``, the share of its words that tiles cover, the
-    number of tiles and the document's word where the first begins.  Words are
-    compared in lower case without punctuation.  Items with fewer than five
-    words must occur whole; null and empty texts and items match nothing.  The
-    items go to the tasks in blocks of bounded size, one pass for each.
-    """
+def _seeds(text: Column, length: int) -> Column:
+    """Hashes of all runs of ``length`` words of a text, in order."""
+
+    @F.pandas_udf("array<long>")
+    def run(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        for texts in batches:
+            found = [[zlib.crc32(w.encode("utf-8", "replace")) for w in _WORD.findall((t or "").lower())] for t in texts]
+            yield pd.Series([_hashes(np.array(ids, dtype=np.uint64), length).view(np.int64) for ids in found], dtype=object)
+
+    return run(text)
+
+
+def _small(df: DataFrame, most: int) -> DataFrame:
+    """Broadcast a saved table of at most ``most`` rows; leave a larger one to a shuffled join."""
+    return F.broadcast(df) if df.limit(most + 1).count() <= most else df
+
 
-    def found_in(items: list[tuple[int, str]]) -> Column:
-        @F.pandas_udf(f"array<struct<{_MATCH.replace(' ', ':').replace(',:', ',')}>>")
-        def run(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-            index = Benchmark(items)
-            for texts in batches:
-                yield pd.Series([[dict(zip(("item_id", "coverage", "tiles", "first_word"), m)) for m in index.matches(t, min_coverage)] for t in texts], dtype=object)
+def _text_key() -> Column:
+    """Equal texts have the same matches."""
+    return F.struct(F.xxhash64("text").alias("a"), F.hash("text").alias("b"))
 
-        return run(text)
 
-    found = [found_in(block) for block in _blocks(benchmark)]
-    return F.concat(*found) if found else F.from_json(F.lit("[]"), f"array<struct<{_MATCH.replace(' ', ':').replace(',:', ',')}>>")
+def _candidates(docs: DataFrame, items: DataFrame, min_coverage: float) -> DataFrame:
+    """``key`` of a text and ``item`` of those that share enough seeds: tiles consist of seeds, so they cover no more."""
+    spark = docs.sparkSession
+    found = spark.createDataFrame([], "key struct<a: long, b: int>, item long")
+    for length in sorted(r["least"] for r in items.select("least").distinct().collect()):
+        of_items = items.where(F.col("least") == length).select("item", F.posexplode(_seeds(F.col("text"), length)).alias("at", "seed"))
+        of_docs = docs.select(_text_key().alias("key"), F.explode(_seeds(F.col("text"), length)).alias("seed"))
+        shared = of_docs.join(_small(saved(of_items), BROADCAST_SEEDS), "seed").groupBy("key", "item").agg(F.collect_set("at").alias("at"))
+        words = F.size(F.array_distinct(F.flatten(F.transform("at", lambda p: F.sequence(p, p + length - 1)))))
+        enough = shared.select("key", "item", words.alias("covered")).join(_small(items.select("item", "n_words"), BROADCAST_PAIRS), "item")
+        found = found.unionByName(enough.where(F.col("covered") >= F.col("n_words") * min_coverage).select("key", "item"))
+    return saved(found)
+
+
+def _tiled(text: Column, item: Column, min_coverage: float) -> Column:
+    @F.pandas_udf("coverage double, tiles int, first_word int")
+    def run(texts: pd.Series, items: pd.Series) -> pd.DataFrame:
+        found = [next(iter(Benchmark([(0, i)]).matches(t, min_coverage)), (0, None, None, None))[1:] for t, i in zip(texts, items)]
+        return pd.DataFrame(found, columns=["coverage", "tiles", "first_word"]).astype({"coverage": "float64", "tiles": "Int32", "first_word": "Int32"})
+
+    return run(text, item)
+
+
+def _matches(docs: DataFrame, benchmark: DataFrame, min_coverage: float) -> DataFrame:
+    """``key``, ``doc_id`` and match of each document and item that tiles cover far enough."""
+    items = benchmark.where("text is not null").select("item_id", "text").distinct()
+    n_words = _word_count(F.col("text"))
+    items = items.select("item_id", "text", n_words.alias("n_words")).where("n_words > 0")
+    items = saved(items.select("*", F.least("n_words", F.lit(SEED_WORDS)).alias("least"), F.xxhash64("item_id", "text").alias("item")))
+    pairs = _small(_candidates(docs, items, min_coverage), BROADCAST_PAIRS)
+    texts = docs.select("doc_id", "text", _text_key().alias("key")).join(pairs, "key")
+    both = texts.join(items.select("item", "item_id", F.col("text").alias("item_text")), "item")
+    tiled = both.select("key", "doc_id", "item_id", _tiled(F.col("text"), F.col("item_text"), min_coverage).alias("match"))
+    return tiled.where("match.coverage is not null").select("key", "doc_id", "item_id", "match.*")
 
 
 def contaminated(docs: DataFrame, benchmark: DataFrame, min_coverage: float = MIN_COVERAGE) -> DataFrame:
-    """One row for each document and benchmark item in it: ``doc_id`` and the match."""
-    return docs.select("doc_id", F.inline(benchmark_matches(F.col("text"), benchmark, min_coverage)))
+    """One row for each document and benchmark item that it contains.
+
+    Each has ``doc_id``, ``item_id``, the share of the item's words that tiles
+    cover, the number of tiles and the document's word where the first begins.
+    Words are compared in lower case without punctuation.  Items with fewer than
+    five words must occur whole; null and empty texts and items match nothing.
+    Repeated documents have a row each, repeated items one.  Seeds of documents
+    and items meet in a join, and only the pairs that it finds are tiled.
+    """
+    return _matches(docs, benchmark, min_coverage).drop("key")
 
 
 def without_benchmark(docs: DataFrame, benchmark: DataFrame, min_coverage: float = MIN_COVERAGE) -> DataFrame:
     """``docs`` without the documents that contain a benchmark item."""
-    return docs.where(F.size(benchmark_matches(F.col("text"), benchmark, min_coverage)) == 0)
+    found = saved(_matches(docs, benchmark, min_coverage).select(F.col("key").alias(unused_name(docs, "key"))).distinct())
+    return docs.join(_small(found, BROADCAST_PAIRS), _text_key() == found[found.columns[0]], "left_anti")

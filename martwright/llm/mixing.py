@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from martwright.llm.common import let, saved, unused_name, words
+from martwright.llm.common import let, read_back, saved, unused_name, words
 
 WEIGHTS = (5, 2, 1)
 #: A source is read through this often at most.
@@ -72,6 +72,13 @@ def _block(place: Column, blocks: Column) -> Column:
     return F.floor(F.shiftright(place, 43) * blocks / F.lit(1 << 20)).cast("long")
 
 
+def _count_up_to(ordered: Column, value: Column, length: int) -> Column:
+    """How many of the ``length`` ascending numbers are at most ``value``, by halving steps."""
+    steps = F.array(*[F.lit(1 << i) for i in reversed(range(length.bit_length()))]).cast("array<int>")
+    further = lambda n, step: F.when((n + step <= length) & (F.try_element_at(ordered, n + step) <= value), n + step).otherwise(n)
+    return F.aggregate(steps, F.lit(0), further)
+
+
 @dataclass(frozen=True)
 class Mix:
     """One row for each source: its size, target, passes and shard quotas."""
@@ -137,7 +144,7 @@ def draw(docs: DataFrame, mix: Mix, place: str | None = None) -> DataFrame:
     p = F.col(name)
     joined = docs.join(F.broadcast(plan) if mix.n_sources <= BROADCAST_SOURCES else plan, F.col("source").eqNullSafe(p["source"]), "left")
     n = p["passes"] + F.when(at <= p["cut"], 1).otherwise(0)
-    shard = lambda block: F.size(F.filter(p["starts"], lambda start: start <= block))
+    shard = lambda block: _count_up_to(p["starts"], block, mix.n_shards - 1)
     shards = lambda block: F.transform(F.sequence(F.lit(0), n - 1), lambda i: let(i * p["blocks"] + block, shard))
     copies = F.when(n > 0, let(_block(at, p["blocks"]), shards)).otherwise(F.array().cast("array<int>"))
     return joined.withColumn(unused_name(joined, "copies"), copies)
@@ -150,9 +157,31 @@ def mixed_documents(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, n_sha
     a source without words is left out.  Repeated rows are drawn alike, and an
     empty table gives an empty mix.
     """
-    mix = plan_mix(saved(sized_documents(docs, seed)), weights, n_shards, seed=seed)
+    return deal(docs, plan_mix(saved(sized_documents(docs, seed)), weights, n_shards, seed=seed))
+
+
+def deal(docs: DataFrame, mix: Mix) -> DataFrame:
+    """Every copy that ``mix`` takes of the documents, moved to its shard and shuffled there."""
     drawn = draw(docs, mix)
     copies = drawn.columns[-1]
     shard, turn = unused_name(drawn, "shard"), unused_name(drawn, "turn")
     dealt = drawn.select(*[drawn[c] for c in docs.columns], F.posexplode(copies).alias(turn, shard))
-    return dealt.repartition(mix.n_shards, shard).sortWithinPartitions(shard, F.xxhash64(F.lit(seed + 1), turn, "doc_id"), "doc_id").drop(shard, turn)
+    return dealt.repartition(mix.n_shards, shard).sortWithinPartitions(shard, F.xxhash64(F.lit(mix.seed + 1), turn, "doc_id"), "doc_id").drop(shard, turn)
+
+
+def words_taken(docs: DataFrame) -> DataFrame:
+    """Write the mix of ``docs``, read it back and count the words it took of each document.
+
+    Returns ``doc_id``, ``size``, ``source_size``, ``target`` (the source's) and
+    ``taken``.  Repeated rows are drawn alike and share what was taken evenly.
+    """
+    sized = saved(sized_documents(docs))
+    mix = plan_mix(sized)
+    written = read_back(deal(docs.select("doc_id", "source", "text"), mix), "mix")
+    taken = sized_documents(written, mix.seed).groupBy(F.col("source").alias("from"), F.col("place").alias("at")).agg(F.sum("size").alias("taken"))
+    rows = sized.groupBy("doc_id", "source", "size", "place").agg(F.count(F.lit(1)).alias("rows"))
+    plan = mix.plan.select(F.col("source").alias("of"), "source_size", "target")
+    plan = F.broadcast(plan) if mix.n_sources <= BROADCAST_SOURCES else plan
+    found = rows.join(taken, (F.col("place") == F.col("at")) & F.col("source").eqNullSafe(F.col("from")), "left").join(plan, F.col("source").eqNullSafe(F.col("of")))
+    each = F.coalesce((F.col("taken") / F.col("rows")).cast("long"), F.lit(0).cast("long"))
+    return found.select("doc_id", "size", "source_size", "target", each.alias("taken"), F.explode(F.sequence(F.lit(1).cast("long"), "rows"))).drop("col")

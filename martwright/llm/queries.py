@@ -26,16 +26,17 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
-    """How many words of each document the mix of all sources takes."""
-    sized = saved(mixing.sized_documents(read_table(spark, folder, "documents")))
-    drawn = mixing.draw(sized, mixing.plan_mix(sized), "place")
-    return drawn.select("doc_id", "size", "mix.source_size", "mix.target", (F.size("copies") * F.col("size")).alias("taken"))
+    """How many words of each document the written mix of all sources holds."""
+    return mixing.words_taken(read_table(spark, folder, "documents"))
 
 
 def byte_balanced_shards(spark: SparkSession, folder: str) -> DataFrame:
-    """The shard of every document, with nearly equal bytes in each of eight shards."""
-    shards = sharding.balanced_shards(read_table(spark, folder, "documents"))
-    return shards.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+    """Every document as read back from eight written shards of nearly equal bytes."""
+    path = scratch_path(spark, "shards")
+    sharding.write_shards(read_table(spark, folder, "documents"), path)
+    text = F.coalesce(F.col("text"), F.lit(""))
+    size, crc = (F.octet_length(text) + 1).cast("long"), F.crc32(text.cast("binary"))
+    return sharding.read_shards(spark, path).select("doc_id", size.alias("size"), crc.alias("text_crc32"), F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
 
 
 def encoded(docs: DataFrame) -> DataFrame:

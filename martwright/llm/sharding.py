@@ -13,8 +13,9 @@ from __future__ import annotations
 import heapq
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from martwright.llm.common import numbered_within, saved
 
@@ -70,16 +71,14 @@ def _difference_bucket(n_shards: int):
 def balanced_shards(docs: DataFrame, n_shards: int = 8, groups_per_bucket: int = GROUPS_PER_BUCKET) -> DataFrame:
     """Put every document into one of ``n_shards`` of nearly equal bytes.
 
-    Returns ``doc_id``, ``size`` (UTF-8 bytes of the text plus 1),
-    ``text_crc32``, ``shard`` and ``slot`` (gapless from 0 in each shard).
+    Returns ``doc_id``, ``size`` (UTF-8 bytes of the text plus 1), ``shard`` and
+    ``slot`` (gapless from 0 in each shard), and two hashes of the row's id and text.
     Equal texts share a shard, null and empty texts count as equal.  A group
     larger than an even share fills its shard alone.  Repeated rows and null
     ids keep a slot each; an empty table gives an empty result.
     """
     text = F.coalesce(F.col("text"), F.lit(""))
-    sized = saved(
-        docs.select("doc_id", (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text.cast("binary")).alias("text_crc32"), F.xxhash64(text).alias("_group"))
-    )
+    sized = saved(docs.select("doc_id", (F.octet_length(text) + 1).cast("long").alias("size"), F.xxhash64(text).alias("_group"), _row_key()))
     groups = saved(sized.groupBy("_group").agg(F.sum("size").alias("_bytes"), F.count("*").alias("_rows")))
     n_groups, n_rows = groups.agg(F.count("*"), F.coalesce(F.sum("_rows"), F.lit(0))).first()
     buckets = max(1, -(-n_groups // groups_per_bucket))
@@ -94,5 +93,28 @@ def balanced_shards(docs: DataFrame, n_shards: int = 8, groups_per_bucket: int =
     order = sorted(sums)
     shard_of = [(b, p, shard) for b, placed in zip(order, difference([sums[b] for b in order])) for p, shard in enumerate(placed)]
     shards = docs.sparkSession.createDataFrame(shard_of, "_bucket int, _part int, shard int")
-    placed = saved(sized.join(parts.join(shards, ["_bucket", "_part"]).select("_group", "shard"), "_group").drop("_group"))
-    return numbered_within(placed, "shard", ["doc_id", "size", "text_crc32"], "slot", n_rows).select("doc_id", "size", "text_crc32", "shard", "slot")
+    placed = saved(sized.join(parts.join(shards, ["_bucket", "_part"]).select("_group", "shard"), "_group"))
+    return numbered_within(placed, "shard", ["doc_id", "_group", "_row"], "slot", n_rows).select("doc_id", "size", "shard", "slot", "_group", "_row")
+
+
+def _row_key() -> Column:
+    return F.xxhash64(F.lit(1), F.coalesce(F.col("text"), F.lit("")), F.col("doc_id").isNull(), "doc_id").alias("_row")
+
+
+def write_shards(docs: DataFrame, path: str, n_shards: int = 8) -> None:
+    """Write the documents to ``path``, one folder for each balanced shard.
+
+    ``docs`` has ``doc_id`` and ``text``; ``slot`` is added.  Texts move once, to
+    meet their places; copies of one row take neighbouring slots in any order.
+    """
+    keys = ["_group", "_row"]
+    places = balanced_shards(docs, n_shards).groupBy(*keys, "shard").agg(F.min("slot").alias("first"))
+    copy = F.row_number().over(Window.partitionBy(*keys).orderBy(F.lit(0))) - 1
+    rows = docs.select("doc_id", "text", F.xxhash64(F.coalesce(F.col("text"), F.lit(""))).alias("_group"), _row_key())
+    placed = rows.join(places, keys).withColumn("slot", (F.col("first") + copy).cast("long"))
+    placed.select("doc_id", "text", "slot", "shard").sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)
+
+
+def read_shards(spark: SparkSession, path: str) -> DataFrame:
+    """The documents of all written shards with their ``shard`` and ``slot``."""
+    return spark.read.schema("doc_id long, text string, slot long, shard int").parquet(path)

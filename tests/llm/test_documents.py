@@ -100,6 +100,36 @@ def test_benchmark_items_are_found_exact_and_reordered(spark, empty):
     assert decontamination.contaminated(empty, bench).count() == 0
 
 
+@pytest.mark.parametrize("broadcast", [10**6, 0])
+def test_benchmark_joins_match_tiling_every_pair(spark, monkeypatch, broadcast):
+    """Items that share a sentence, repeated documents and items, short items; every pair tiled for comparison."""
+    monkeypatch.setattr(decontamination, "BROADCAST_SEEDS", broadcast)
+    monkeypatch.setattr(decontamination, "BROADCAST_PAIRS", broadcast)
+    common = prose(500, 12)
+    items = [*[common + " " + prose(i, 12 + 3 * i) for i in range(12)], "two words", "One!", "", prose(3, 21)]
+    rng, texts = random.Random(4), [None, "", common, "it has two words, one"]
+    for i in range(40):
+        words = items[i % 12].split()
+        cut = rng.randrange(len(words))
+        changed = {rng.randrange(len(words)) for _ in range(i % 5)}
+        moved = [("new" if j in changed else w) for j, w in enumerate(words)]
+        texts.append(prose(100 + i, 30) + " " + " ".join(moved[cut:] + ["x"] + moved[:cut]))
+    texts.append(texts[-1])
+    bench = spark.createDataFrame([*enumerate(items), (0, items[0]), (99, None)], "item_id long, text string")
+    got = Counter(tuple(r) for r in decontamination.contaminated(documents(spark, texts), bench).collect())
+    want = Counter()
+    for d, text in enumerate(texts):
+        ids: dict[str, int] = {}
+        read = lambda t: np.array([ids.setdefault(w, len(ids) + 1) for w in decontamination._WORD.findall((t or "").lower())], dtype=np.uint64)
+        for i, item in enumerate(items):
+            words = read(item)
+            marked = decontamination.tiles(words, read(text), min(5, len(words))) if len(words) else []
+            coverage = sum(n for _, _, n in marked) / max(len(words), 1)
+            if coverage >= 0.8:
+                want[d, i, coverage, len(marked), min(t for _, t, _ in marked)] += 1
+    assert got == want and len(want) > 20
+
+
 def test_mix_reaches_targets_and_repeats(spark, empty):
     texts = [prose(i, 20 + i % 30) for i in range(300)] + [None]
     table = documents(spark, texts)
@@ -117,24 +147,55 @@ def test_mix_reaches_targets_and_repeats(spark, empty):
     assert mixing.mixed_documents(empty).count() == 0
 
 
+def test_words_taken_are_those_of_the_written_mix(spark, empty):
+    texts = [prose(i, 20 + i % 30) for i in range(100)] + [None, "twice over", "twice over"]
+    table = documents(spark, texts, [*range(101), 7, 7])
+    found = [tuple(r) for r in mixing.words_taken(table).collect()]
+    mixed = Counter()
+    for r in mixing.mixed_documents(table).collect():
+        mixed[r["doc_id"]] += len((r["text"] or "").split())
+    taken = Counter()
+    for doc_id, size, _, _, words in found:
+        taken[doc_id] += words
+        assert words % max(size, 1) == 0 and words <= 3 * size
+    assert len(found) == len(texts) and +taken == +mixed and mixing.words_taken(empty).count() == 0
+
+
+def test_shards_of_blocks_are_looked_up(spark):
+    starts = [0, 0, 3, 3, 7, 12]
+    found = spark.range(15).select(mixing._count_up_to(F.array(*map(F.lit, starts)), F.col("id"), len(starts))).collect()
+    assert [r[0] for r in found] == [sum(s <= i for s in starts) for i in range(15)]
+
+
 def test_targets_stop_at_three_passes():
     assert mixing.targets({"a": 10, "b": 100, None: 100}) == pytest.approx({"a": 30, "b": 120, None: 60})
 
 
 def test_shards_are_even_and_keep_equal_texts_together(spark, docs, empty):
     texts = [prose(i % 150, 10 + i % 90) for i in range(400)] + [None, ""]
-    got = sharding.balanced_shards(documents(spark, texts), groups_per_bucket=50).collect()
-    sums, of_text, slots = Counter(), defaultdict(set), defaultdict(list)
-    for r in got:
+    placed = sharding.balanced_shards(documents(spark, texts), groups_per_bucket=50)
+    sums = Counter()
+    for r in placed.collect():
         sums[r["shard"]] += r["size"]
-        of_text[texts[r["doc_id"]] or ""].add(r["shard"])
-        slots[r["shard"]].append(r["slot"])
-        assert r["text_crc32"] == zlib.crc32((texts[r["doc_id"]] or "").encode())
-    assert max(sums.values()) - min(sums.values()) < 0.01 * sum(sums.values()) and all(len(s) == 1 for s in of_text.values())
-    assert all(sorted(s) == list(range(len(s))) for s in slots.values())
+    assert max(sums.values()) - min(sums.values()) < 0.01 * sum(sums.values())
     assert sharding.balanced_shards(docs).count() == 11 and sharding.balanced_shards(empty).count() == 0
 
 
+def test_written_shards_hold_every_document_once(spark, empty, scratch):
+    texts = [prose(i % 150, 10 + i % 90) for i in range(400)] + [None, "", "twice", "twice"]
+    ids = [*range(402), 9, 9]
+    sharding.write_shards(documents(spark, texts, ids), f"{scratch}/shards")
+    got = sharding.read_shards(spark, f"{scratch}/shards").collect()
+    assert Counter((r["doc_id"], r["text"]) for r in got) == Counter(zip(ids, texts))
+    of_text, slots = defaultdict(set), defaultdict(list)
+    for r in got:
+        of_text[r["text"] or ""].add(r["shard"])
+        slots[r["shard"]].append(r["slot"])
+    assert all(len(s) == 1 for s in of_text.values()) and all(sorted(s) == list(range(len(s))) for s in slots.values())
+    sharding.write_shards(empty, f"{scratch}/none")
+    assert sharding.read_shards(spark, f"{scratch}/none").count() == 0
+
+
 @pytest.mark.parametrize("crowded", [20_000, 1])
 def test_repeated_strings_match_brute_force(spark, empty, monkeypatch, crowded):
     monkeypatch.setattr(suffix_dedup, "CROWDED", crowded)
