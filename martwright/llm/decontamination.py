@@ -138,11 +138,13 @@ def _word_count(text: Column) -> Column:
 def _seeds(text: Column, length: int) -> Column:
     """Hashes of all runs of ``length`` words of a text, in order."""
 
+    def hashes(t: str | None) -> np.ndarray:
+        ids = np.fromiter((zlib.crc32(w[0].encode("utf-8", "replace")) for w in _WORD.finditer((t or "").lower())), dtype=np.uint64)
+        return _hashes(ids, length).view(np.int64)
+
     @F.pandas_udf("array<long>")
-    def run(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        for texts in batches:
-            found = [[zlib.crc32(w.encode("utf-8", "replace")) for w in _WORD.findall((t or "").lower())] for t in texts]
-            yield pd.Series([_hashes(np.array(ids, dtype=np.uint64), length).view(np.int64) for ids in found], dtype=object)
+    def run(texts: pd.Series) -> pd.Series:
+        return texts.map(hashes)
 
     return run(text)
 
