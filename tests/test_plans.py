@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from martwright import schemas
 from martwright.operators import star
-from martwright.plans import jobs
+from martwright.plans import jobs, pipeline
+from martwright.sources.warehouse import Warehouse
 
 REPORTS = [
     "monthly_revenue_by_region", "top_products", "revenue_trend", "slice_sales",
@@ -88,3 +89,27 @@ def test_a_dominant_customer_is_split_over_tasks(spark):
     finally:
         for name, value in before.items():
             spark.conf.unset(name) if value is None else spark.conf.set(name, value)
+
+
+@pytest.fixture()
+def landed(spark):
+    """Two batches of two sales each, made up for the test."""
+    days = [dt.datetime(2024, 3, 1), dt.datetime(2024, 3, 2)]
+    made = [(f"sale {day.day} {i}", day, "someone", "sku", "EMEA", 5.0, 1, "Web", "rep", day) for day in days for i in range(2)]
+    return spark.createDataFrame(made, schemas.RAW_TRANSACTIONS)
+
+
+FIRST_BATCH, SECOND_BATCH = "day(ingested_at) = 1", "day(ingested_at) = 2"
+
+
+def test_choosing_batches_leaves_landed_rows_in_place(spark, scratch, landed):
+    wh = Warehouse(spark, scratch)
+    pipeline.load_star_schema(wh, landed.where(FIRST_BATCH))
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        pending = pipeline.pending_rows(wh, landed)
+        assert "SortMergeJoin" not in _plan(pending)
+        assert sorted(r.transaction_id for r in pending.collect()) == ["sale 2 0", "sale 2 1"]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
