@@ -113,3 +113,8 @@ def test_choosing_batches_leaves_landed_rows_in_place(spark, scratch, landed):
         assert sorted(r.transaction_id for r in pending.collect()) == ["sale 2 0", "sale 2 1"]
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+
+
+def test_later_batches_are_not_joined_with_the_stored_fact(spark, landed):
+    rows = star.with_earlier_pieces(star.build_mart(landed.where(FIRST_BATCH)), landed.where(SECOND_BATCH))
+    assert "Join" not in _plan(rows) and rows.count() == 2
