@@ -118,3 +118,14 @@ def test_choosing_batches_leaves_landed_rows_in_place(spark, scratch, landed):
 def test_later_batches_are_not_joined_with_the_stored_fact(spark, landed):
     rows = star.with_earlier_pieces(star.build_mart(landed.where(FIRST_BATCH)), landed.where(SECOND_BATCH))
     assert "Join" not in _plan(rows) and rows.count() == 2
+
+
+def test_new_ids_of_later_batches_are_counted_in_the_written_fact(spark, scratch, landed, monkeypatch):
+    compared = []
+    monkeypatch.setattr(pipeline, "new_sales", lambda fact, pending, real=pipeline.new_sales: compared.append(1) or real(fact, pending))
+    wh = Warehouse(spark, scratch)
+    again = landed.where(FIRST_BATCH).withColumn("ingested_at", F.lit("2024-03-03 00:00:00").cast("timestamp_ntz"))
+    counts = [[(r.new_ids, r.fact_rows) for r in pipeline.load_star_schema(wh, rows).orderBy("batch_at").collect()] for rows in (landed, again)]
+    assert counts == [[(2, 2), (2, 4)], [(0, 4)]] and not compared
+    late = landed.where(FIRST_BATCH).withColumns({"transaction_id": F.concat("transaction_id", F.lit(" late")), "ingested_at": F.lit("2024-02-01 00:00:00").cast("timestamp_ntz")})
+    assert [(r.new_ids, r.fact_rows) for r in pipeline.load_star_schema(wh, late).collect()] == [(2, 6)] and compared
