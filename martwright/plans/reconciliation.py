@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from martwright.operators.star import BATCH, representative, valid_transactions
+from martwright.functions.columns import packed_id
+from martwright.operators.star import BATCH, valid_transactions
 from martwright.plans import pipeline
 from martwright.sources.warehouse import Warehouse
 
@@ -21,11 +22,13 @@ ROUNDING = 1e-9
 def landing_ledger(landed: DataFrame) -> DataFrame:
     """Per batch, the rows of each fate and the revenue replaced and standing.
 
-    The rows of an id in a batch are added up first, so what meets by id is one
-    row for each batch that sent it.
+    One shuffle by id serves both the sums of an id in a batch and the choice
+    of its last batch.  Of the representative only the leading fields travel,
+    which decide its revenue.
     """
-    sent = valid_transactions(landed).groupBy("transaction_id", BATCH).agg(
-        F.count(F.lit(1)).alias("rows"), F.sum("revenue_usd").alias("revenue"), F.max(representative()).alias("rep")
+    valid = valid_transactions(landed).select(packed_id().alias("transaction_id"), BATCH, "date", "revenue_usd")
+    sent = valid.repartition("transaction_id").groupBy("transaction_id", BATCH).agg(
+        F.count(F.lit(1)).alias("rows"), F.sum("revenue_usd").alias("revenue"), F.max(F.struct("date", "revenue_usd")).alias("rep")
     )
     last = F.col(BATCH) == F.max(BATCH).over(Window.partitionBy("transaction_id"))
     fates = sent.select(BATCH, "rows", "revenue", F.col("rep.revenue_usd").alias("standing"), last.alias("last"))

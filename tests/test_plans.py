@@ -8,8 +8,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from martwright import schemas
+from martwright.functions.columns import packed_id, unpacked_id
 from martwright.operators import star
-from martwright.plans import jobs, pipeline
+from martwright.plans import jobs, pipeline, reconciliation
 from martwright.sources.warehouse import Warehouse
 
 REPORTS = [
@@ -129,3 +130,20 @@ def test_new_ids_of_later_batches_are_counted_in_the_written_fact(spark, scratch
     assert counts == [[(2, 2), (2, 4)], [(0, 4)]] and not compared
     late = landed.where(FIRST_BATCH).withColumns({"transaction_id": F.concat("transaction_id", F.lit(" late")), "ingested_at": F.lit("2024-02-01 00:00:00").cast("timestamp_ntz")})
     assert [(r.new_ids, r.fact_rows) for r in pipeline.load_star_schema(wh, late).collect()] == [(2, 6)] and compared
+
+
+def test_ids_and_repeated_columns_travel_in_fewer_bytes_and_come_back(spark, landed):
+    """The ids are made up; none may be taken for another one."""
+    uuid = "0a1b2c3d-4e5f-6071-8293-a4b5c6d7e8f9"
+    ids = [uuid, uuid.upper(), uuid.replace("-", ""), uuid + "\n", "", "sixteen letters.", "é", None]
+    packed = spark.createDataFrame([(i,) for i in ids], "transaction_id string").withColumn("transaction_id", packed_id())
+    assert [len(r[0]) for r in packed.limit(1).collect()] == [16] and packed.distinct().count() == len(ids)
+    assert [r[0] for r in packed.select(unpacked_id()).collect()] == ids
+    corrected = landed.where(FIRST_BATCH).withColumns({"ingested_at": F.lit("2024-03-09").cast("timestamp_ntz"), "units_sold": F.lit(None).cast("int")})
+    fact = star.build_mart(landed.unionByName(corrected)).fact
+    back = star.unpacked_sales(star.packed_sales(fact)).select(*fact.columns)
+    assert fact.where("units_sold is null").count() == 2 and sorted(back.collect(), key=str) == sorted(fact.collect(), key=str)
+
+
+def test_the_ledger_shuffles_landed_rows_by_id_once(spark, landed):
+    assert _plan(reconciliation.landing_ledger(landed)).count("hashpartitioning(transaction_id") == 1
