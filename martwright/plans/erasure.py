@@ -67,7 +67,8 @@ def erase_customers(wh: Warehouse, customers: list[str], erased_at: dt.datetime)
     asked = sorted({r.d for r in named.collect()})
     digests, commit = sorted({*asked, *erased_digests(wh)}), wh.new_commit_id()
     mart = pipeline.read_mart(wh)
-    hits = mart.dim_customer.where(is_erased(digests)).select("customer_key").checkpoint()
+    # A few spellings for each customer who asked, so they go to the sales and these stay where they are.
+    hits = F.broadcast(mart.dim_customer.where(is_erased(digests)).select("customer_key").checkpoint())
 
     locations: dict[str, str] = {}
 
@@ -84,8 +85,8 @@ def erase_customers(wh: Warehouse, customers: list[str], erased_at: dt.datetime)
     if sold:
         months = [r.m for r in sold]
         stored = wh.read_paths([wh.current_locations()[f"{pipeline.FACT}/load_month={m}"] for m in months], schemas.FACT_TRANSACTIONS)
-        unnamed = stored.join(hits.withColumn("_erased", F.lit(True)), "customer_key", "left").withColumn("customer_key", F.when(F.col("_erased").isNull(), F.col("customer_key")))
-        locations.update(pipeline.write_months(wh, commit, unnamed.select(*schemas.FACT_TRANSACTIONS.fieldNames()), months))
+        unnamed = stored.join(F.broadcast(hits.withColumn("_erased", F.lit(True))), "customer_key", "left").withColumn("customer_key", F.when(F.col("_erased").isNull(), F.col("customer_key")))
+        locations.update(pipeline.write_months(wh, commit, unnamed.select(*schemas.FACT_TRANSACTIONS.fieldNames()), months, arranged=True))
     for name, schema, parts in ((pipeline.STAGING_TABLE, schemas.RAW_TRANSACTIONS, False), (f"{PUBLISHED_LOGS}/{pipeline.QUARANTINE}", pipeline.QUARANTINE_SCHEMA, True)):
         rows = wh.read(name, schema)
         if not rows.where(is_erased(digests)).isEmpty():

@@ -6,11 +6,12 @@ import os
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.classic.dataframe import DataFrame
 
 from martwright import schemas
 from martwright.functions.columns import packed_id, unpacked_id
 from martwright.operators import star
-from martwright.plans import jobs, pipeline, reconciliation
+from martwright.plans import erasure, jobs, pipeline, reconciliation
 from martwright.sources.warehouse import Warehouse
 
 REPORTS = [
@@ -147,3 +148,13 @@ def test_ids_and_repeated_columns_travel_in_fewer_bytes_and_come_back(spark, lan
 
 def test_the_ledger_shuffles_landed_rows_by_id_once(spark, landed):
     assert _plan(reconciliation.landing_ledger(landed)).count("hashpartitioning(transaction_id") == 1
+
+
+def test_an_erasure_leaves_stored_sales_where_they_are(spark, scratch, landed, monkeypatch):
+    wh = Warehouse(spark, scratch)
+    pipeline.load_star_schema(wh, landed)
+    moved = []
+    monkeypatch.setattr(DataFrame, "repartitionByRange", lambda df, *by: moved.append(by) or df)
+    erasure.erase_customers(wh, ["someone"], dt.datetime(2024, 3, 3))
+    fact = pipeline.read_mart(wh).fact
+    assert fact.count() == 4 and fact.where("customer_key is not null").isEmpty() and not moved
