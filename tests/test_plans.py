@@ -146,6 +146,11 @@ def test_ids_and_repeated_columns_travel_in_fewer_bytes_and_come_back(spark, lan
     assert fact.where("units_sold is null").count() == 2 and sorted(back.collect(), key=str) == sorted(fact.collect(), key=str)
 
 
+def test_sales_are_sorted_by_id_only_after_their_shuffle(spark, landed):
+    plan = _plan(star.fact_rows(landed))
+    assert plan.count("Exchange") == 1 and plan.rindex("Sort") < plan.index("Exchange")
+
+
 def test_the_ledger_shuffles_landed_rows_by_id_once(spark, landed):
     assert _plan(reconciliation.landing_ledger(landed)).count("hashpartitioning(transaction_id") == 1
 
