@@ -101,13 +101,15 @@ def refresh_reports(wh: Warehouse) -> DataFrame:
     """
     checkpoint_root(wh.spark)
     mart = pipeline.read_mart(wh)
+    mart = pipeline.without_large_broadcasts(mart, mart.fact.count())
     since = wh.read(REFRESHED, REFRESHED_SCHEMA).agg(F.max("loads")).first()[0] or 0
     news = pipeline.loaded_batches(wh).where(F.col("loaded_in") > since).agg(F.max("loaded_in"), F.min("in_order")).first()
     up_to, in_order = news[0] or since, news[1] is not False
     changed = mart.fact.where(F.col("changed_in") > since)
     tables, touched = {}, {}
     for name, report in REPORTS.items():
-        touched[name] = report.view(_with_fact(mart, changed)).select(*report.group).checkpoint()
+        if since:  # the first refresh touches every row
+            touched[name] = report.view(_with_fact(mart, changed)).select(*report.group).checkpoint()
         if up_to == since:
             continue
         if since == 0 or not in_order:
@@ -120,9 +122,10 @@ def refresh_reports(wh: Warehouse) -> DataFrame:
         tables[table_of(name)] = kept.unionByName(report.view(_with_fact(mart, affected)))
     if tables:
         wh.commit(tables | {REFRESHED: wh.spark.createDataFrame([(up_to,)], REFRESHED_SCHEMA)}, note="refresh reports")
+    n_touched = {name: F.lit(touched[name].count()).cast("bigint") if since else F.count(F.lit(1)) for name in REPORTS}
     summaries = [
         read_report(wh, name).agg(
-            F.lit(name).alias("report"), F.count(F.lit(1)).alias("report_rows"), F.lit(touched[name].count()).cast("bigint").alias("rows_touched"), F.coalesce(F.sum(report.revenue), F.lit(0.0)).alias("total_revenue")
+            F.lit(name).alias("report"), F.count(F.lit(1)).alias("report_rows"), n_touched[name].alias("rows_touched"), F.coalesce(F.sum(report.revenue), F.lit(0.0)).alias("total_revenue")
         )
         for name, report in REPORTS.items()
     ]

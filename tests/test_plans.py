@@ -163,3 +163,17 @@ def test_an_erasure_leaves_stored_sales_where_they_are(spark, scratch, landed, m
     erasure.erase_customers(wh, ["someone"], dt.datetime(2024, 3, 3))
     fact = pipeline.read_mart(wh).fact
     assert fact.count() == 4 and fact.where("customer_key is not null").isEmpty() and not moved
+
+
+def test_large_dimensions_are_never_broadcast(spark, scratch, landed, monkeypatch):
+    """Two members are many here; sales that outnumber them are not sorted either."""
+    wh = Warehouse(spark, scratch)
+    named = landed.withColumns({"customer_id": F.col("transaction_id"), "product_sku": F.col("transaction_id")})
+    pipeline.load_star_schema(wh, named.where(FIRST_BATCH))
+    monkeypatch.setattr(pipeline, "MANY_MEMBERS", 2)
+    pipeline.load_star_schema(wh, named.where(SECOND_BATCH))
+    for n_sales, join in ((5, "ShuffledHashJoin"), (4, "SortMergeJoin")):
+        sales = pipeline.without_large_broadcasts(pipeline.read_mart(wh), n_sales).sales("customer", "product")
+        plan = _plan(sales)
+        assert plan.count(join) == 2 and "Broadcast" not in plan
+        assert all(r.customer_id == r.product_sku == r.transaction_id for r in sales.collect()) and sales.count() == 4
