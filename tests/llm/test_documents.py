@@ -325,6 +325,16 @@ def test_an_exact_passage_is_found_when_others_have_its_parts(spark):
     assert [(r["doc_id"], r["source_doc_id"], r["n_words"]) for r in found] == [(6, 2, 60)]
 
 
+def test_a_fuzzy_passage_is_found_when_others_have_its_parts(spark):
+    """Documents 0, 1, 3, 4 and 5 have a third of the passage each, documents 2 and 6 all of it but for some words."""
+    w = [f"w{i}" for i in range(60)]
+    changed = [x if i % 12 != 6 else f"new{i}" for i, x in enumerate(w)]
+    other = lambda i: [f"x{i}_{j}" for j in range(70)]
+    parts = [w[:22], w[20:42], w, w[40:], changed[:22] + other(9)[:40] + changed[40:], changed[20:42], changed]
+    found = chaining.shared_passages(documents(spark, [" ".join(other(i) + p + other(-i - 1)) for i, p in enumerate(parts)])).collect()
+    assert [(r["doc_id"], r["source_doc_id"], r["n_words"], r["class_id"]) for r in found] == [(6, 2, 60, 2)]
+
+
 def test_a_fuzzy_passage_after_a_long_exact_one_is_found(spark):
     long, short = [f"a{i}" for i in range(1000)], [f"b{i}" for i in range(90)]
     inserted = [x for i, w in enumerate(short) for x in ([w, "new"] if i % 9 == 8 and i < 89 else [w])]
